@@ -33,3 +33,30 @@ def ingest_land_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store placed in a fresh folder under the shared work folder."""
     copied, _ = run_ingest(spark, data_dir, store_root=new_run_dir(spark, "store"))
     return copied
+
+
+# DuckDB oracle: every line of the newest upload folder (greatest valid name
+# stamp), under the next daily raw snapshot's folder, keeping file names.
+INGEST_LAND_JOB_SQL = """
+WITH latest AS (
+  SELECT try_strptime(regexp_extract(max(regexp_replace(path, '/[^/]*$', '')), 'insurance_([0-9]{8}_[0-9]{6})$', 1),
+                  '%Y%m%d_%H%M%S') AS stamp
+  FROM landed_files
+  WHERE path = (
+    SELECT path FROM landed_files
+    WHERE path LIKE 's3a://landing-raw/%' AND regexp_extract(path, '[^/]*$') LIKE '%.csv'
+      AND regexp_extract(path, '[^/]*$') NOT LIKE '.%' AND size_bytes > 0
+    ORDER BY modified_at DESC, path DESC LIMIT 1)
+),
+upload AS (
+  SELECT max(f) AS folder FROM (
+    SELECT DISTINCT regexp_replace(path, '/[^/]*$', '') AS f FROM landed_files
+    WHERE path LIKE 's3a://landing-inbox/%'
+  ) WHERE regexp_matches(f, '^s3a://landing-inbox/upload_[0-9]{8}_[0-9]{6}$')
+      AND try_strptime(substr(f, 28), '%Y%m%d_%H%M%S') IS NOT NULL
+)
+SELECT 's3a://landing-raw/insurance_' || strftime(latest.stamp + INTERVAL 1 DAY, '%Y%m%d_%H%M%S') || '/'
+       || regexp_extract(source_file, '[^/]*$') AS target_file, line_no, line
+FROM raw_lines, upload, latest
+WHERE regexp_replace(source_file, '/[^/]*$', '') = upload.folder
+"""

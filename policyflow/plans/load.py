@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from policyflow import domain
 from policyflow.operators import checks, dimensions, facts, keys, reports
 from policyflow.operators.stamps import parse_timestamps as parse_stamps
+from policyflow.plans import sql_parts as sql
 from policyflow.plans.daily import DailyRun
 from policyflow.plans.transform import transform_latest_snapshot
 from policyflow.session import new_run_dir
@@ -264,3 +265,163 @@ def orphan_fact_count(spark: SparkSession, data_dir: str) -> DataFrame:
     customer dimension."""
     fact, customers, _ = stale_dimension_facts(spark, data_dir)
     return checks.orphan_fact_count(fact, customers)
+
+
+# DuckDB oracles over the landing tables, each stating what the query above of
+# the same name returns for the latest snapshot.
+
+_STAR = sql.STAR
+
+DIM_CUSTOMERS_SQL = _STAR + """
+SELECT customer_id, age, age_group, sex, bmi, bmi_category, smoker, children, ingestion_ts FROM dim_customers
+"""
+
+DIM_REGIONS_SQL = _STAR + "\nSELECT region_id, region_name FROM dim_regions"
+
+DISTINCT_CUSTOMERS_SQL = (
+    "WITH " + sql.LATEST_SNAPSHOT + "," + sql.processed_cte("processed", "run") + """
+SELECT age, sex, age_group, bmi, bmi_category, smoker, children, ingestion_timestamp,
+       arg_min(source_file, (source_file, line_no)) AS first_source_file,
+       arg_min(line_no, (source_file, line_no)) AS first_line_no
+FROM processed
+GROUP BY age, sex, age_group, bmi, bmi_category, smoker, children, ingestion_timestamp
+"""
+)
+
+DISTINCT_REGIONS_SQL = (
+    "WITH " + sql.LATEST_SNAPSHOT + "," + sql.processed_cte("processed", "run") + """
+SELECT region, arg_min(source_file, (source_file, line_no)) AS first_source_file,
+       arg_min(line_no, (source_file, line_no)) AS first_line_no
+FROM processed GROUP BY region
+"""
+)
+
+FACT_CLAIMS_SQL = _STAR + """
+SELECT claim_id, customer_id, region_id, charges, charges_bucket, risk_score, pipeline_version, loaded_at
+FROM facts
+"""
+
+FACT_PROJECTION_SQL = (
+    "WITH " + sql.LATEST_SNAPSHOT + "," + sql.processed_cte("processed", "run") + """
+SELECT source_file, line_no, charges, charges_bucket, risk_score, pipeline_version, load_ts AS loaded_at
+FROM processed
+"""
+)
+
+CUSTOMER_KEY_LOOKUP_SQL = _STAR + "\nSELECT source_file, line_no, customer_id FROM facts"
+REGION_KEY_LOOKUP_SQL = _STAR + "\nSELECT source_file, line_no, region_id FROM facts"
+
+PARSE_TIMESTAMPS_SQL = (
+    "WITH " + sql.LATEST_SNAPSHOT + "," + sql.processed_cte("processed", "run") + """
+SELECT source_file, line_no, CAST(ingestion_timestamp AS TIMESTAMP) AS ingestion_ts FROM processed
+"""
+)
+
+DENSE_SURROGATE_KEYS_SQL = """
+SELECT source_file, line_no, CAST(ROW_NUMBER() OVER (ORDER BY source_file, line_no) AS BIGINT) AS row_id
+FROM policy_rows
+"""
+
+TABLE_ROW_COUNTS_SQL = _STAR + """
+SELECT 'dim_customers' AS table_name, COUNT(*) AS row_count FROM dim_customers
+UNION ALL SELECT 'dim_regions', COUNT(*) FROM dim_regions
+UNION ALL SELECT 'fact_claims', COUNT(*) FROM facts
+"""
+
+
+def _null_counts_sql(table: str, source: str, columns: list[str]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS violations FROM {source}"
+        for c in columns
+    )
+
+
+CHECK_NOT_NULL_SQL = _STAR + "\n" + "\nUNION ALL ".join(
+    [
+        _null_counts_sql("dim_customers", "dim_customers", domain.DIM_CUSTOMERS_SCHEMA.fieldNames()),
+        _null_counts_sql("dim_regions", "dim_regions", domain.DIM_REGIONS_SCHEMA.fieldNames()),
+        _null_counts_sql("fact_claims", "facts", domain.FACT_CLAIMS_SCHEMA.fieldNames()),
+    ]
+)
+
+FACT_REGION_JOIN_SQL = _STAR + """
+SELECT f.claim_id, r.region_name, f.charges FROM facts f JOIN dim_regions r ON f.region_id = r.region_id
+"""
+
+TOP_PROFILES_BY_POLICY_COUNT_SQL = _STAR + """
+, counts AS (
+  SELECT customer_id, COUNT(*) AS fact_count FROM facts WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY n.fact_count DESC, n.customer_id) AS INTEGER) AS rank,
+       n.customer_id, c.age, c.sex, c.bmi, c.smoker, c.children, n.fact_count
+FROM counts n JOIN dim_customers c ON c.customer_id = n.customer_id
+ORDER BY n.fact_count DESC, n.customer_id
+LIMIT 10
+"""
+
+POST_LOAD_REPORT_SQL = _STAR + f"""
+SELECT 'row_count' AS section, 'dim_customers' AS name, CAST(COUNT(*) AS DOUBLE) AS value,
+       CAST(NULL AS BIGINT) AS policy_count FROM dim_customers
+UNION ALL SELECT 'row_count', 'dim_regions', COUNT(*), NULL FROM dim_regions
+UNION ALL SELECT 'row_count', 'fact_claims', COUNT(*), NULL FROM facts
+UNION ALL SELECT 'orphans', 'fact_claims', COUNT(*), NULL FROM facts f
+  WHERE f.customer_id IS NULL OR f.customer_id NOT IN (SELECT customer_id FROM dim_customers)
+UNION ALL SELECT 'avg_charges', r.region_name, {sql.round2('AVG(f.charges)')}, COUNT(*)
+  FROM facts f JOIN dim_regions r ON f.region_id = r.region_id GROUP BY r.region_name
+"""
+
+# Load refused: the failed checks of the latest snapshot's three tables.
+LOAD_JOB_SQL = _STAR + """
+, nulls AS (""" + "\nUNION ALL ".join(
+    [
+        _null_counts_sql("dim_customers", "dim_customers", domain.DIM_CUSTOMERS_SCHEMA.fieldNames()),
+        _null_counts_sql("dim_regions", "dim_regions", domain.DIM_REGIONS_SCHEMA.fieldNames()),
+        _null_counts_sql("fact_claims", "facts", domain.FACT_CLAIMS_SCHEMA.fieldNames()),
+    ]
+) + """
+)
+SELECT table_name, column_name, 'not_null' AS "check", violations FROM nulls WHERE violations > 0
+"""
+
+# The previous snapshot's customer dimension merged with the latest snapshot's
+# new profiles, numbered on from the previous maximum id.
+_PREVIOUS_STAR = (
+    "WITH " + sql.LATEST_SNAPSHOT + "," + sql.PREVIOUS_SNAPSHOT + ","
+    + sql.processed_cte("processed", "run") + ","
+    + sql.processed_cte("prev_processed", "prev_run") + ","
+    + sql.dims_ctes("old", "prev_processed")
+)
+
+CUSTOMER_DIM_UPSERT_SQL = _PREVIOUS_STAR + """
+, new_firsts AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY age, sex, bmi, smoker, children ORDER BY source_file, line_no) AS k
+  FROM processed p
+  WHERE NOT EXISTS (
+    SELECT 1 FROM old_customers c
+    WHERE p.age IS NOT DISTINCT FROM c.age AND p.sex IS NOT DISTINCT FROM c.sex
+      AND p.bmi IS NOT DISTINCT FROM c.bmi AND p.smoker IS NOT DISTINCT FROM c.smoker
+      AND p.children IS NOT DISTINCT FROM c.children)
+)
+SELECT customer_id, age, age_group, sex, bmi, bmi_category, smoker, children, ingestion_ts FROM old_customers
+UNION ALL
+SELECT CAST((SELECT max(customer_id) FROM old_customers) + ROW_NUMBER() OVER (ORDER BY source_file, line_no) AS BIGINT),
+       age, age_group, sex, bmi, bmi_category, smoker, children, CAST(ingestion_timestamp AS TIMESTAMP)
+FROM new_firsts WHERE k = 1
+"""
+
+_STALE_FACTS = _PREVIOUS_STAR + "," + sql.facts_cte("stale_facts", "processed", "old_customers", "old_regions")
+
+CHECK_FOREIGN_KEYS_SQL = _STALE_FACTS + """
+SELECT 'fact_claims' AS table_name, 'customer_id' AS column_name,
+       COUNT(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM old_customers)) AS violations
+FROM stale_facts
+UNION ALL
+SELECT 'fact_claims', 'region_id',
+       COUNT(*) FILTER (WHERE region_id IS NULL OR region_id NOT IN (SELECT region_id FROM old_regions))
+FROM stale_facts
+"""
+
+ORPHAN_FACT_COUNT_SQL = _STALE_FACTS + """
+SELECT COUNT(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM old_customers)) AS orphans
+FROM stale_facts
+"""

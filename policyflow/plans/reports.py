@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policyflow.operators import profiles, reports
 from policyflow.operators.validate import validate_policies
+from policyflow.plans import sql_parts as sql
 from policyflow.plans.daily import DailyRun
 
 # Oracle for the flagship report in DuckDB over the landing tables (views named
@@ -77,3 +78,30 @@ def approx_charges_quantiles_by_region(spark: SparkSession, data_dir: str) -> Da
 def approx_distinct_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customer profiles and exact valid rows per snapshot."""
     return profiles.approx_distinct_profiles(validate_policies(DailyRun(spark, data_dir).policy_rows))
+
+
+# DuckDB oracles over the landing tables for the reports above.
+
+REGION_CHARGES_BY_SNAPSHOT_SQL = f"""
+SELECT {sql.folder('source_file')} AS snapshot, {sql.norm('region')} AS region_name,
+       {sql.round2('AVG(charges)')} AS avg_charges, COUNT(*) AS policy_count
+FROM policy_rows WHERE {sql.VALID} GROUP BY 1, 2
+"""
+
+_PROCESSED = "WITH " + sql.LATEST_SNAPSHOT + "," + sql.processed_cte("processed", "run")
+
+CHARGES_BY_AGE_GROUP_AND_SMOKER_SQL = _PROCESSED + f"""
+SELECT age_group, smoker, {sql.round2('AVG(charges)')} AS avg_charges, COUNT(*) AS policy_count
+FROM processed GROUP BY 1, 2
+"""
+
+BMI_CATEGORY_MIX_BY_REGION_SQL = _PROCESSED + """
+SELECT region AS region_name, bmi_category, COUNT(*) AS policy_count,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY region) AS share
+FROM processed GROUP BY 1, 2
+"""
+
+RISK_BY_AGE_AND_BMI_BAND_SQL = _PROCESSED + """
+SELECT age_group, bmi_category, AVG(risk_score) AS avg_risk, COUNT(*) AS policy_count
+FROM processed GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ from policyflow.functions import bmi_category as bmi_category_expr
 from policyflow.functions import charges_bucket as charges_bucket_expr
 from policyflow.functions import risk_score as risk_score_expr
 from policyflow.operators import enrich, validate
+from policyflow.plans import sql_parts as sql
 from policyflow.plans.daily import DailyRun, rows_in_folder
 from policyflow.session import new_run_dir
 from policyflow.sources import csv as csv_source
@@ -157,3 +158,122 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_rows(spark: SparkSession, data_dir: str, snapshot: str) -> DataFrame:
     return rows_in_folder(DailyRun(spark, data_dir).policy_rows, snapshot)
 
+
+
+# DuckDB oracles over the landing tables (views policy_rows, raw_lines,
+# landed_files), each stating what the query above of the same name returns.
+
+_PROCESSED_COLUMNS_SQL = (
+    "source_file, line_no, age, sex, bmi, children, smoker, region, charges, bmi_category, "
+    "age_group, risk_score, charges_bucket, ingestion_timestamp, pipeline_version"
+)
+
+# Validated, enriched rows of the latest snapshot.
+TRANSFORM_JOB_SQL = (
+    "WITH " + sql.LATEST_SNAPSHOT + "," + sql.processed_cte("processed", "run")
+    + f"\nSELECT {_PROCESSED_COLUMNS_SQL} FROM processed"
+)
+
+# The newest candidate data file and its folder.
+LATEST_SNAPSHOT_SELECT_SQL = f"""
+SELECT {sql.folder('path')} AS snapshot, path AS file_path, modified_at
+FROM landed_files
+WHERE path LIKE 's3a://landing-raw/%'
+  AND regexp_extract(path, '[^/]*$') LIKE '%.csv'
+  AND regexp_extract(path, '[^/]*$') NOT LIKE '.%'
+  AND size_bytes > 0
+ORDER BY modified_at DESC, path DESC
+LIMIT 1
+"""
+
+# Rows read, valid, dropped and written for the latest snapshot.
+VALIDATION_COUNTS_SQL = (
+    "WITH " + sql.LATEST_SNAPSHOT + f"""
+SELECT COUNT(*) AS rows_read,
+       COUNT(*) FILTER (WHERE {sql.VALID}) AS rows_valid,
+       COUNT(*) - COUNT(*) FILTER (WHERE {sql.VALID}) AS rows_dropped,
+       COUNT(*) FILTER (WHERE {sql.VALID}) AS rows_written
+FROM policy_rows, latest
+WHERE {sql.folder('source_file')} = latest.snapshot
+"""
+)
+
+# Rows read, valid and dropped per snapshot folder.
+VALIDATION_COUNTS_BY_SNAPSHOT_SQL = f"""
+SELECT {sql.folder('source_file')} AS snapshot, COUNT(*) AS rows_read,
+       COUNT(*) FILTER (WHERE {sql.VALID}) AS rows_valid,
+       COUNT(*) - COUNT(*) FILTER (WHERE {sql.VALID}) AS rows_dropped
+FROM policy_rows GROUP BY 1
+"""
+
+_POLICY_COLUMNS_SQL = "source_file, line_no, age, sex, bmi, children, smoker, region, charges"
+
+# Every landed row passing validation.
+VALIDATE_POLICIES_SQL = f"SELECT {_POLICY_COLUMNS_SQL} FROM policy_rows WHERE {sql.VALID}"
+
+# Rows with every critical field present (NaN counts as missing).
+DROP_NULL_CRITICAL_SQL = f"""
+SELECT {_POLICY_COLUMNS_SQL} FROM policy_rows
+WHERE age IS NOT NULL AND bmi IS NOT NULL AND charges IS NOT NULL AND smoker IS NOT NULL
+  AND region IS NOT NULL AND NOT isnan(bmi) AND NOT isnan(charges)
+"""
+
+# Rows with age, BMI and premium in range.
+FILTER_VALID_RANGES_SQL = f"""
+SELECT {_POLICY_COLUMNS_SQL} FROM policy_rows
+WHERE age > 0 AND age <= 120 AND bmi > 0 AND charges > 0 AND NOT isnan(bmi) AND NOT isnan(charges)
+"""
+
+# The first validation rule each dropped row breaks.
+INVALID_ROW_REASONS_SQL = """
+SELECT * FROM (
+  SELECT source_file, line_no,
+    CASE WHEN age IS NULL THEN 'null_age'
+         WHEN bmi IS NULL THEN 'null_bmi'
+         WHEN charges IS NULL THEN 'null_charges'
+         WHEN smoker IS NULL THEN 'null_smoker'
+         WHEN region IS NULL THEN 'null_region'
+         WHEN isnan(bmi) THEN 'nan_bmi'
+         WHEN isnan(charges) THEN 'nan_charges'
+         WHEN age <= 0 OR age > 120 THEN 'age_out_of_range'
+         WHEN bmi <= 0 THEN 'bmi_not_positive'
+         WHEN charges <= 0 THEN 'charges_not_positive'
+    END AS reason
+  FROM policy_rows
+) WHERE reason IS NOT NULL
+"""
+
+# Text columns trimmed of ASCII spaces and lower-cased.
+NORMALIZE_TEXT_SQL = f"""
+SELECT source_file, line_no, age, {sql.norm('sex')} AS sex, bmi, children,
+       {sql.norm('smoker')} AS smoker, {sql.norm('region')} AS region, charges
+FROM policy_rows
+"""
+
+BMI_CATEGORY_SQL = f"SELECT source_file, line_no, bmi, {sql.BMI_CATEGORY} AS bmi_category FROM policy_rows"
+AGE_GROUP_SQL = f"SELECT source_file, line_no, age, {sql.AGE_GROUP} AS age_group FROM policy_rows"
+CHARGES_BUCKET_SQL = f"SELECT source_file, line_no, charges, {sql.CHARGES_BUCKET} AS charges_bucket FROM policy_rows"
+RISK_SCORE_SQL = f"SELECT source_file, line_no, {sql.RISK} AS risk_score FROM policy_rows"
+
+# Every landed row with the latest run's time text and the version.
+LINEAGE_COLUMNS_SQL = (
+    "WITH " + sql.LATEST_SNAPSHOT + """
+SELECT source_file, line_no, run.run_text AS ingestion_timestamp, '1.0.0' AS pipeline_version
+FROM policy_rows, run
+"""
+)
+
+# Every valid landed row enriched with the latest run's time.
+ENRICH_POLICIES_SQL = (
+    "WITH " + sql.LATEST_SNAPSHOT + f"""
+SELECT source_file, line_no, age, {sql.norm('sex')} AS sex, bmi, children,
+       {sql.norm('smoker')} AS smoker, {sql.norm('region')} AS region, charges,
+       {sql.BMI_CATEGORY} AS bmi_category, {sql.AGE_GROUP} AS age_group, {sql.RISK} AS risk_score,
+       {sql.CHARGES_BUCKET} AS charges_bucket, run.run_text AS ingestion_timestamp,
+       '1.0.0' AS pipeline_version
+FROM policy_rows, run
+WHERE {sql.VALID}
+"""
+)
+
+PARQUET_SNAPSHOT_WRITE_SQL = TRANSFORM_JOB_SQL
