@@ -20,10 +20,13 @@ from pyspark.sql import types as T
 
 from policyflow import domain
 
-# A comma followed by an even number of double quotes up to the end of the line.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DOUBLE_PATTERN = r"^ *[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)? *$"
+# Stands in for a field-separating comma while the line is split; it does not
+# occur in text files.
+SEPARATOR_MARK = "\u0001"
+# Whole-field patterns; \z anchors at the very end (a Java '$' would also
+# match before a trailing line break).
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DOUBLE_PATTERN = r"^ *[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)? *\z"
 NAN_TEXT = "NaN"
 
 
@@ -34,12 +37,22 @@ def strip_carriage_return(line: str | Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of the line's fields, split on commas outside double quotes."""
-    return F.split(line, FIELD_SEPARATOR, -1)
+    """Array of the line's fields, split on commas outside double quotes.
+
+    Reading left to right, the text between the 2k-th and (2k+1)-th quote is
+    outside quotes: those pieces (even positions after splitting on '"') have
+    their commas marked, the line is put back together and split on the mark.
+    Linear in the line length.
+    """
+    pieces = F.split(line, '"', -1)
+    marked = F.transform(
+        pieces, lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(SEPARATOR_MARK))).otherwise(piece)
+    )
+    return F.split(F.array_join(marked, '"'), SEPARATOR_MARK, -1)
 
 
 def _unquoted(field: Column) -> Column:
-    f = F.regexp_replace(field, r'^"(.*)"$', "$1")
+    f = F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1")
     return F.when(f != "", f)
 
 
