@@ -4,9 +4,10 @@ A customer is a demographic profile (age, sex, bmi, smoker, children) of
 normalised values, nulls equal to nulls; region is not part of it and repeated
 rows share one customer. First-seen order is (source_file, line_no) order.
 
-Finding each profile's first row is a ``min`` over a struct, which Spark
-aggregates partially on the map side, so a profile holding a third of all rows
-still sends one row per map task through the shuffle.
+Each row carries a bigint position ordered like (source_file, line_no), so a
+profile's first row is a ``min`` that Spark hash-aggregates partially on the
+map side: a profile holding a third of all rows still sends one row per map
+task through the shuffle.
 """
 
 from __future__ import annotations
@@ -19,25 +20,32 @@ from pyspark.sql import functions as F
 
 from policyflow import domain
 from policyflow.functions import age_group, bmi_category
-from policyflow.operators.keys import lookup, with_gapless_ids
+from policyflow.operators.keys import lookup, position_parts, with_gapless_ids, with_positions
 from policyflow.operators.stamps import ntz_literal, parse_stamp
 
 
-def _first_position(*extra: str):
-    return F.min(F.struct("source_file", "line_no", *extra)).alias("_first")
-
+def first_seen(
+    rows: DataFrame, keys: Sequence[str], extra: Sequence[str] = (), with_names: bool = True
+) -> DataFrame:
+    """One row per distinct ``keys`` (nulls equal) with its first row's position
+    (first_file_rank, first_line_no, and first_source_file unless
+    ``with_names`` is false), the first row's ``extra`` values and row_count.
 
-def first_seen(rows: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct ``keys`` (nulls equal) with first_source_file,
-    first_line_no, the first row's ``extra`` values and the row count."""
-    agg = rows.groupBy(*keys).agg(_first_position(*extra), F.count(F.lit(1)).alias("row_count"))
-    return agg.select(
-        *keys,
-        F.col("_first.source_file").alias("first_source_file"),
-        F.col("_first.line_no").alias("first_line_no"),
-        *[F.col(f"_first.{c}").alias(c) for c in extra],
-        "row_count",
+    ``extra`` columns must be fixed-width (numbers, timestamps) so that the
+    whole aggregate stays a hash aggregate.
+    """
+    positioned, ranks = with_positions(rows)
+    agg = positioned.groupBy(*keys).agg(
+        F.min("_pos").alias("_first"),
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.min_by(c, "_pos").alias(c) for c in extra],
     )
+    file_rank, line_no = position_parts(F.col("_first"))
+    out = agg.select(*keys, file_rank.alias("first_file_rank"), line_no.alias("first_line_no"), *extra, "row_count")
+    if with_names:
+        names = ranks.select(F.col("source_file").alias("first_source_file"), F.col("_file_rank").alias("first_file_rank"))
+        out = out.join(names, "first_file_rank")
+    return out
 
 
 DISTINCT_CUSTOMER_COLUMNS = domain.PROFILE_COLUMNS + ["ingestion_timestamp"]
@@ -46,12 +54,14 @@ DISTINCT_CUSTOMER_COLUMNS = domain.PROFILE_COLUMNS + ["ingestion_timestamp"]
 def distinct_customers(processed: DataFrame) -> DataFrame:
     """Distinct (age, sex, age_group, bmi, bmi_category, smoker, children,
     ingestion_timestamp) of processed rows with their first position."""
-    return first_seen(processed, DISTINCT_CUSTOMER_COLUMNS).drop("row_count")
+    return first_seen(processed, DISTINCT_CUSTOMER_COLUMNS).select(
+        *DISTINCT_CUSTOMER_COLUMNS, "first_source_file", "first_line_no"
+    )
 
 
 def distinct_regions(processed: DataFrame) -> DataFrame:
     """Distinct normalised regions with their first position."""
-    return first_seen(processed, ["region"]).drop("row_count")
+    return first_seen(processed, ["region"]).select("region", "first_source_file", "first_line_no")
 
 
 def customer_profiles(processed: DataFrame, ingestion_ts: datetime | None = None) -> DataFrame:
@@ -61,9 +71,11 @@ def customer_profiles(processed: DataFrame, ingestion_ts: datetime | None = None
     functions of age and bmi), and so does ``ingestion_ts`` unless a fixed
     value is passed.
     """
-    firsts = first_seen(processed, domain.PROFILE_KEYS, ["ingestion_timestamp"])
-    numbered = with_gapless_ids(firsts, "first_source_file", "first_line_no", "customer_id")
-    ts = ntz_literal(ingestion_ts) if ingestion_ts else parse_stamp(F.col("ingestion_timestamp"))
+    stamped = processed.withColumn(
+        "ingestion_ts", ntz_literal(ingestion_ts) if ingestion_ts else parse_stamp(F.col("ingestion_timestamp"))
+    )
+    firsts = first_seen(stamped, domain.PROFILE_KEYS, ["ingestion_ts"], with_names=False)
+    numbered = with_gapless_ids(firsts, "first_file_rank", "first_line_no", "customer_id")
     return numbered.select(
         "customer_id",
         "age",
@@ -73,7 +85,7 @@ def customer_profiles(processed: DataFrame, ingestion_ts: datetime | None = None
         bmi_category("bmi").alias("bmi_category"),
         "smoker",
         "children",
-        ts.alias("ingestion_ts"),
+        "ingestion_ts",
         "row_count",
     )
 
@@ -85,8 +97,8 @@ def dim_customers(processed: DataFrame, ingestion_ts: datetime | None = None) ->
 
 def region_names(processed: DataFrame) -> DataFrame:
     """The region dimension plus each region's ``row_count``."""
-    firsts = first_seen(processed, ["region"])
-    numbered = with_gapless_ids(firsts, "first_source_file", "first_line_no", "region_id")
+    firsts = first_seen(processed, ["region"], with_names=False)
+    numbered = with_gapless_ids(firsts, "first_file_rank", "first_line_no", "region_id")
     return numbered.select("region_id", F.col("region").alias("region_name"), "row_count")
 
 
@@ -104,15 +116,17 @@ def merge_customer_dimension(
     Merging the same rows again changes nothing.
     """
     keys = domain.PROFILE_KEYS
-    firsts = first_seen(processed, keys, ["ingestion_timestamp"])
+    stamped = processed.withColumn(
+        "ingestion_ts", ntz_literal(ingestion_ts) if ingestion_ts else parse_stamp(F.col("ingestion_timestamp"))
+    )
+    firsts = first_seen(stamped, keys, ["ingestion_ts"], with_names=False)
     new = firsts.alias("n").join(
         existing.select(*keys).alias("e"),
         F.expr(" AND ".join(f"n.{k} <=> e.{k}" for k in keys)),
         "left_anti",
     )
     next_id = existing.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("m")).head()["m"] + 1
-    numbered = with_gapless_ids(new, "first_source_file", "first_line_no", "customer_id", start=int(next_id))
-    ts = ntz_literal(ingestion_ts) if ingestion_ts else parse_stamp(F.col("ingestion_timestamp"))
+    numbered = with_gapless_ids(new, "first_file_rank", "first_line_no", "customer_id", start=int(next_id))
     appended = numbered.select(
         "customer_id",
         "age",
@@ -122,7 +136,7 @@ def merge_customer_dimension(
         bmi_category("bmi").alias("bmi_category"),
         "smoker",
         "children",
-        ts.alias("ingestion_ts"),
+        "ingestion_ts",
     )
     return existing.select(*domain.DIM_CUSTOMERS_SCHEMA.fieldNames()).unionByName(appended)
 

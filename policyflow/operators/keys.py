@@ -3,11 +3,10 @@
 ``with_gapless_ids`` gives the same ids as ``row_number() OVER (ORDER BY g, p)``
 without sending every row to one task. Rows are cut into blocks of at most
 2^block_bits consecutive positions of one group value; a row's id is the number
-of rows in earlier blocks plus its rank inside its block. Only the per-block
-count table is ordered globally, and the rank window is partitioned by block,
-so no task holds more than one block of rows however skewed the groups are.
-The result is deterministic, so no materialisation is needed between the
-count pass and the numbering pass.
+of rows in earlier blocks plus its rank inside its block. The rank window is
+partitioned by block, so no window partition holds more than one block of
+rows however skewed the groups are, and only the small per-group table is
+ordered globally. The result is deterministic, so nothing is materialised.
 
 ``lookup`` left-joins rows to a dimension that is unique on its keys. Keys
 that hold many rows (a form-default profile, a dominant territory) are salted:
@@ -25,6 +24,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_BITS = 16
+LINE_BITS = 32
+# Above this many distinct files the file-rank table is joined by shuffle
+# rather than broadcast.
+MAX_BROADCAST_FILES = 200_000
+
+
+def file_ranks(rows: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """(file_col, _file_rank): each distinct file's 1-based rank in byte order.
+
+    One row per file, so the global ordering window is over a small table.
+    """
+    files = rows.select(file_col).distinct()
+    return files.withColumn("_file_rank", F.row_number().over(Window.orderBy(file_col)).cast("bigint"))
+
+
+def with_positions(
+    rows: DataFrame, file_col: str = "source_file", line_col: str = "line_no", pos_col: str = "_pos"
+) -> tuple[DataFrame, DataFrame]:
+    """Add a bigint ``pos_col`` ordered exactly like (file_col, line_col).
+
+    The file's rank sits in the high bits and the line number in the low 32
+    bits, so "first row" becomes ``min(pos)``, which Spark aggregates with a
+    hash aggregate and a map-side partial combine. A line number outside
+    [0, 2^32) fails the query. Returns (rows with position, file-rank table).
+    The file-rank table is broadcast only after counting it.
+    """
+    ranks = file_ranks(rows, file_col)
+    side = F.broadcast(ranks) if ranks.count() <= MAX_BROADCAST_FILES else ranks
+    line = F.col(line_col).cast("bigint")
+    checked = F.when((line >= 0) & (line < F.lit(1 << LINE_BITS)), line).otherwise(
+        F.raise_error(F.concat(F.lit("line number out of range: "), line.cast("string")))
+    )
+    positioned = rows.join(side, file_col).withColumn(
+        pos_col, F.shiftleft(F.col("_file_rank"), LINE_BITS) + checked
+    ).drop("_file_rank")
+    return positioned, ranks
+
+
+def position_parts(pos: Column) -> tuple[Column, Column]:
+    """(file rank, line number) of a position from :func:`with_positions`."""
+    return F.shiftright(pos, LINE_BITS), pos.bitwiseAND(F.lit((1 << LINE_BITS) - 1))
 
 
 def with_gapless_ids(
@@ -38,10 +78,14 @@ def with_gapless_ids(
     """Number rows ``start, start+1, ...`` in (group_col, pos_col) order.
 
     (group_col, pos_col) must be unique and non-null, and pos_col integral.
+    Rows are shuffled once, by block; the per-block counts are read from the
+    ranked rows on the same partitioning, so ``df`` is evaluated once.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
     tagged = df.withColumn("_blk", F.shiftright(F.col(pos_col).cast("bigint"), block_bits))
-    blocks = tagged.groupBy(group_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    in_block = Window.partitionBy(group_col, "_blk").orderBy(pos_col)
+    ranked = tagged.withColumn("_rank", F.row_number().over(in_block))
+    blocks = ranked.groupBy(group_col, "_blk").agg(F.max("_rank").cast("bigint").alias("_n"))
     groups = blocks.groupBy(group_col).agg(F.sum("_n").alias("_gn"))
     # One row per group value (e.g. per source file): small enough to order globally.
     earlier_groups = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -52,8 +96,6 @@ def with_gapless_ids(
         "_blk",
         (F.col("_goff") + F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0))).alias("_off"),
     )
-    in_block = Window.partitionBy(group_col, "_blk").orderBy(pos_col)
-    ranked = tagged.withColumn("_rank", F.row_number().over(in_block))
     return ranked.join(offsets, [group_col, "_blk"]).withColumn(
         id_col, (start_col - F.lit(1) + F.col("_off") + F.col("_rank")).cast("bigint")
     ).drop("_blk", "_rank", "_off")

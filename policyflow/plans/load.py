@@ -142,9 +142,10 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_for(spark: SparkSession, data_dir: str) -> Star:
-    """The three warehouse frames for the latest snapshot, lazily, unstaged."""
+    """The three warehouse tables for the latest snapshot, staged once in the
+    shared work folder so that reports over them do not rebuild them."""
     run, processed = _processed_star(spark, data_dir)
-    return build_star(processed, run.load_time())
+    return build_star(processed, run.load_time(), new_run_dir(spark, "star"))
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +172,8 @@ def distinct_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact table of the latest snapshot."""
-    return star_for(spark, data_dir).fact_claims
+    run, processed = _processed_star(spark, data_dir)
+    return build_star(processed, run.load_time()).fact_claims
 
 
 def fact_projection(spark: SparkSession, data_dir: str) -> DataFrame:
