@@ -105,3 +105,15 @@ RISK_BY_AGE_AND_BMI_BAND_SQL = _PROCESSED + """
 SELECT age_group, bmi_category, AVG(risk_score) AS avg_risk, COUNT(*) AS policy_count
 FROM processed GROUP BY 1, 2
 """
+
+
+def charges_by_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average premium and policy count per number of dependants in the latest
+    snapshot (null children form their own group)."""
+    return reports.premium_summary(DailyRun(spark, data_dir).processed(), "children")
+
+
+CHARGES_BY_CHILDREN_SQL = _PROCESSED + f"""
+SELECT children, {sql.round2('AVG(charges)')} AS avg_charges, COUNT(*) AS policy_count
+FROM processed GROUP BY 1
+"""

@@ -277,3 +277,10 @@ WHERE {sql.VALID}
 )
 
 PARQUET_SNAPSHOT_WRITE_SQL = TRANSFORM_JOB_SQL
+
+
+def upload_validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner upload file: data rows parsed, rows passing validation and
+    rows dropped, to show which partners send unusable rows."""
+    typed = csv_source.parse_policy_lines(DailyRun(spark, data_dir).raw_lines)
+    return validate.validation_counts_by(typed, "source_file")

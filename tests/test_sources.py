@@ -262,3 +262,26 @@ def test_load_with_null_sex_writes_nothing(spark, scratch):
     assert report is None
     wh = Warehouse(spark, f"{scratch}/warehouse")
     assert all(wh.read(t).count() == 0 for t in domain.WAREHOUSE_SCHEMAS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_upload_validation_counts_match_reference(spark, folder):
+    from policyflow.plans.transform import upload_validation_counts
+
+    lines = [tuple(r) for r in spark.read.parquet(f"{data_dir(folder)}/raw_lines.parquet").collect()]
+    expected: dict[str, list[int]] = {}
+    for s, n, line in lines:
+        row = reference_parse(s, n, line)
+        if row is None:
+            continue
+        age, bmi, smoker, region, charges = row[2], row[4], row[6], row[7], row[8]
+        ok = (
+            None not in (age, bmi, smoker, region, charges)
+            and not math.isnan(bmi) and not math.isnan(charges)
+            and 0 < age <= 120 and bmi > 0 and charges > 0
+        )
+        counts = expected.setdefault(s, [0, 0])
+        counts[0] += 1
+        counts[1] += int(ok)
+    got = {r.source_file: [r.rows_read, r.rows_valid, r.rows_dropped] for r in upload_validation_counts(spark, data_dir(folder)).collect()}
+    assert got == {k: [a, b, a - b] for k, (a, b) in expected.items()}
