@@ -32,9 +32,13 @@ def first_seen(
     ``with_names`` is false), the first row's ``extra`` values and row_count.
 
     ``extra`` columns must be fixed-width (numbers, timestamps) so that the
-    whole aggregate stays a hash aggregate.
+    whole aggregate stays a hash aggregate. Rows that already carry a ``_pos``
+    column from :func:`with_positions` are used as they are.
     """
-    positioned, ranks = with_positions(rows)
+    if "_pos" in rows.columns and not with_names:
+        positioned = rows
+    else:
+        positioned, ranks = with_positions(rows.drop("_pos"))
     agg = positioned.groupBy(*keys).agg(
         F.min("_pos").alias("_first"),
         F.count(F.lit(1)).alias("row_count"),

@@ -12,8 +12,8 @@ ordered globally. The result is deterministic, so nothing is materialised.
 that hold many rows (a form-default profile, a dominant territory) are salted:
 their rows spread over several join partitions and the matching dimension row
 is replicated to each. The list of hot keys is a bounded top-k, so
-broadcasting it is safe; the dimension itself is never broadcast by hint, only
-by adaptive execution once its measured size is small.
+broadcasting it is safe; the dimension itself is broadcast only after counting
+it.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ LINE_BITS = 32
 # Above this many distinct files the file-rank table is joined by shuffle
 # rather than broadcast.
 MAX_BROADCAST_FILES = 200_000
+# Dimensions up to this many rows are broadcast to the lookup's tasks.
+MAX_BROADCAST_DIM_ROWS = 500_000
 
 
 def file_ranks(rows: DataFrame, file_col: str = "source_file") -> DataFrame:
@@ -140,17 +142,29 @@ def lookup(
     salt_cols: Sequence[str] = ("source_file", "line_no"),
     top_k: int = 64,
     rows_per_split: int = 1_000_000,
+    max_broadcast_rows: int = MAX_BROADCAST_DIM_ROWS,
 ) -> DataFrame:
     """Left-join ``rows`` to ``dim`` on ``keys`` [(row column, dim column)] and add
     ``values`` from ``dim``. ``dim`` must be unique on its key columns.
 
+    A dimension of at most ``max_broadcast_rows`` rows (counted first; cheap
+    for a staged Parquet dimension) is broadcast, so the rows are not shuffled
+    and skew does not matter. A larger one is joined by shuffle with salting:
     ``weights`` gives row counts per dim key (columns named as the dim keys plus
-    ``weight_col``); when omitted they are counted from ``rows``. Keys with more
-    than ``rows_per_split`` rows are salted over several partitions; rows with
-    no match get nulls.
+    ``weight_col``), or they are counted from ``rows``; keys with more than
+    ``rows_per_split`` rows spread over several partitions. Rows with no match
+    get nulls.
     """
     row_keys = [k for k, _ in keys]
     dim_keys = [k for _, k in keys]
+    dim_cols = list(dict.fromkeys(dim_keys + list(values)))
+    if dim.count() <= max_broadcast_rows:
+        small = F.broadcast(dim.select(*dim_cols)).alias("y")
+        return (
+            rows.alias("x")
+            .join(small, key_condition("x", "y", keys, null_safe), "left")
+            .select("x.*", *[F.col(f"y.{v}") for v in values])
+        )
     if weights is None:
         weights = rows.groupBy(*row_keys).agg(F.count(F.lit(1)).alias(weight_col))
         weights = weights.toDF(*dim_keys, weight_col)
@@ -166,7 +180,6 @@ def lookup(
             ),
         )
     )
-    dim_cols = list(dict.fromkeys(dim_keys + list(values)))
     salted_dim = (
         dim.select(*dim_cols)
         .alias("d")

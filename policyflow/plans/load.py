@@ -52,8 +52,9 @@ def build_star(processed: DataFrame, load_time: datetime, staging_dir: str | Non
     travel with the staged dimensions so the fact lookups can salt hot keys.
     """
     spark = processed.sparkSession
-    customers = dimensions.customer_profiles(processed)
-    regions = dimensions.region_names(processed)
+    positioned, _ = keys.with_positions(processed)
+    customers = dimensions.customer_profiles(positioned)
+    regions = dimensions.region_names(positioned)
     if staging_dir:
         customers.write.mode("overwrite").parquet(f"{staging_dir}/dim_customers")
         regions.write.mode("overwrite").parquet(f"{staging_dir}/dim_regions")

@@ -2,8 +2,8 @@
 
 ``scan_lines`` reads text files into (source_file, line_no, line) without a
 single-task pass: every split numbers its own lines, a small per-split count
-table gives each split its offset within the file, and the offsets are joined
-back (adaptive execution broadcasts the count table when it is small).
+table gives each split its offset within the file, and the offsets are
+broadcast back to the scan, so lines are never shuffled.
 
 ``parse_policy_lines`` turns such lines into typed policy rows, leniently:
 each file's header line and blank lines are skipped, and every malformed field
@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policyflow.functions.csv_fields import parsed_fields, strip_carriage_return
+from policyflow.session import shared_work_dir
 
 HEADER_LINE_NO = 1
+# Above this many file splits the offsets are joined by shuffle, not broadcast.
+MAX_BROADCAST_SPLITS = 500_000
 
 
 def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -48,7 +51,12 @@ def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     offsets = splits.withColumn("offset", F.coalesce(F.sum("lines").over(in_file), F.lit(0)))
-    return scanned.join(offsets, ["source_file", "block_start"]).select(
+    # One row per split: checkpointed (reliably, in the shared work folder) so
+    # the count below and the join read it without scanning the files again.
+    shared_work_dir(spark)
+    offsets = offsets.checkpoint()
+    side = F.broadcast(offsets) if offsets.count() <= MAX_BROADCAST_SPLITS else offsets
+    return scanned.join(side, ["source_file", "block_start"]).select(
         "source_file",
         (F.col("offset") + F.col("seq") - F.col("first_seq") + F.lit(1)).cast("bigint").alias("line_no"),
         "line",
