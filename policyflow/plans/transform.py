@@ -93,8 +93,11 @@ def validation_counts_by_snapshot(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All landed rows passing validation, unchanged."""
-    return validate.validate_policies(DailyRun(spark, data_dir).policy_rows)
+    """All landed rows passing validation, unchanged. Rows in, valid and
+    dropped are counted in one aggregate pass and logged."""
+    rows = DailyRun(spark, data_dir).policy_rows
+    validate.log_validation_counts(validate.validation_counts(rows).first().asDict(), "validate_policies")
+    return validate.validate_policies(rows)
 
 
 def drop_null_critical(spark: SparkSession, data_dir: str) -> DataFrame:

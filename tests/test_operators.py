@@ -300,3 +300,19 @@ def test_top_profiles_rank_ties_by_id(spark):
     dims = spark.createDataFrame([(c, 30 + c, "f", 20.0, "no", 0) for c in range(1, 6)], "customer_id bigint, age int, sex string, bmi double, smoker string, children int")
     got = reports.top_profiles_by_policy_count(fact, dims, k=3).orderBy("rank").collect()
     assert [(r.rank, r.customer_id, r.fact_count) for r in got] == [(1, 1, 2), (2, 2, 2), (3, 3, 2)]
+
+
+def test_mixed_stamps_do_not_multiply_facts(spark):
+    # One profile processed under two run times: one customer, one fact per row.
+    first = processed(spark, [CLEAN[0], CLEAN[1]], run=RUN)
+    second = enrich.enrich_policies(
+        validate.validate_policies(rows_df(spark, [CLEAN[0]], "s3a://landing-raw/insurance_20260625_120000/part-00000-c000.csv")),
+        LOAD,
+    )
+    both = first.unionByName(second)
+    customers = dimensions.customer_profiles(both)
+    assert customers.count() == 2
+    assert customers.where("age = 19").collect()[0].ingestion_ts == RUN
+    fact = facts.fact_claims(both, customers, dimensions.region_names(both), LOAD)
+    assert fact.count() == 3
+    assert fact.where("customer_id IS NULL").count() == 0
