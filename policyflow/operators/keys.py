@@ -30,6 +30,8 @@ LINE_BITS = 32
 MAX_BROADCAST_FILES = 200_000
 # Dimensions up to this many rows are broadcast to the lookup's tasks.
 MAX_BROADCAST_DIM_ROWS = 500_000
+# A key with more rows than this is salted over several join partitions.
+ROWS_PER_SPLIT = 1_000_000
 
 
 def file_ranks(rows: DataFrame, file_col: str = "source_file") -> DataFrame:
@@ -141,8 +143,8 @@ def lookup(
     null_safe: bool = True,
     salt_cols: Sequence[str] = ("source_file", "line_no"),
     top_k: int = 64,
-    rows_per_split: int = 1_000_000,
-    max_broadcast_rows: int = MAX_BROADCAST_DIM_ROWS,
+    rows_per_split: int | None = None,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to ``dim`` on ``keys`` [(row column, dim column)] and add
     ``values`` from ``dim``. ``dim`` must be unique on its key columns.
@@ -153,8 +155,11 @@ def lookup(
     ``weights`` gives row counts per dim key (columns named as the dim keys plus
     ``weight_col``), or they are counted from ``rows``; keys with more than
     ``rows_per_split`` rows spread over several partitions. Rows with no match
-    get nulls.
+    get nulls. Unset limits take :data:`MAX_BROADCAST_DIM_ROWS` and
+    :data:`ROWS_PER_SPLIT`.
     """
+    rows_per_split = ROWS_PER_SPLIT if rows_per_split is None else rows_per_split
+    max_broadcast_rows = MAX_BROADCAST_DIM_ROWS if max_broadcast_rows is None else max_broadcast_rows
     row_keys = [k for k, _ in keys]
     dim_keys = [k for _, k in keys]
     dim_cols = list(dict.fromkeys(dim_keys + list(values)))

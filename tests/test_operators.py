@@ -262,10 +262,16 @@ def test_salted_lookup_equals_plain_join(spark):
         [("s", i, "hot" if i % 3 else f"k{i % 11}") for i in range(600)] + [("s", 1000, None)], "source_file string, line_no bigint, k string"
     )
     dim = spark.createDataFrame([("hot", 1), *[(f"k{i}", i + 2) for i in range(11)], (None, 99)], "k string, v bigint")
-    salted = keys.lookup(rows, dim, [("k", "k")], ["v"], rows_per_split=20).collect()
-    assert len(salted) == 601
     expect = {r.line_no: r.v for r in rows.alias("a").join(dim.alias("b"), F.col("a.k").eqNullSafe(F.col("b.k")), "left").select("line_no", "v").collect()}
+    # The salted shuffle path (dimension too large to broadcast) and the broadcast path.
+    salted_df = keys.lookup(rows, dim, [("k", "k")], ["v"], rows_per_split=20, max_broadcast_rows=0)
+    salted = salted_df.collect()
+    assert len(salted) == 601
     assert {r.line_no: r.v for r in salted} == expect
+    plan = salted_df._jdf.queryExecution().executedPlan().toString()
+    assert "explode" in plan and "_salt" in plan
+    broadcast = keys.lookup(rows, dim, [("k", "k")], ["v"]).collect()
+    assert {r.line_no: r.v for r in broadcast} == expect
 
 
 def test_customer_dimension_merge_is_idempotent(spark):
@@ -316,3 +322,18 @@ def test_mixed_stamps_do_not_multiply_facts(spark):
     fact = facts.fact_claims(both, customers, dimensions.region_names(both), LOAD)
     assert fact.count() == 3
     assert fact.where("customer_id IS NULL").count() == 0
+
+
+def test_fact_keys_same_on_salted_path(spark, monkeypatch):
+    from conftest import data_dir
+    from policyflow.plans.daily import DailyRun
+
+    p = DailyRun(spark, data_dir("odd")).processed()
+    customers, regions = dimensions.customer_profiles(p), dimensions.region_names(p)
+    plain = {r.claim_id: (r.customer_id, r.region_id) for r in facts.fact_claims(p, customers, regions, LOAD).collect()}
+    monkeypatch.setattr(keys, "MAX_BROADCAST_DIM_ROWS", 0)
+    monkeypatch.setattr(keys, "ROWS_PER_SPLIT", 50)
+    salted_df = facts.fact_claims(p, customers, regions, LOAD)
+    salted = {r.claim_id: (r.customer_id, r.region_id) for r in salted_df.collect()}
+    assert salted == plain
+    assert all(c is not None and r is not None for c, r in salted.values())
