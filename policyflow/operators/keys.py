@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_BITS = 16
 LINE_BITS = 32
-# Above this many distinct files the file-rank table is joined by shuffle
-# rather than broadcast.
-MAX_BROADCAST_FILES = 200_000
+# Above this many distinct files (about 120 MB of names and ranks) the
+# file-rank table is joined by shuffle rather than broadcast; adaptive
+# execution then splits a skewed file's partition.
+MAX_BROADCAST_FILES = 1_000_000
 # Dimensions up to this many rows are broadcast to the lookup's tasks.
 MAX_BROADCAST_DIM_ROWS = 500_000
 # A key with more rows than this is salted over several join partitions.

@@ -15,6 +15,8 @@ from policyflow import domain
 from policyflow.functions import normalized
 from policyflow.functions.paths import folder_of
 
+MAX_BROADCAST_SNAPSHOTS = 100_000
+
 
 def record_copies(rows: DataFrame, *extra_keys) -> DataFrame:
     """Copies of each record (optionally per extra key such as the snapshot)."""
@@ -36,14 +38,18 @@ def book_changes_between_snapshots(rows: DataFrame) -> DataFrame:
     (snapshot, record); no outer join is needed.
     """
     counts = record_copies(rows.withColumn("snapshot", folder_of("source_file")), "snapshot")
-    # One row per snapshot folder: small, ordered globally.
-    snapshots = counts.select("snapshot").distinct()
+    # One row per snapshot folder, from the file-name column alone: small,
+    # ordered globally.
+    snapshots = rows.select(folder_of("source_file").alias("snapshot")).distinct()
     order = Window.orderBy("snapshot")
     chain = snapshots.select(
         "snapshot",
         F.lag("snapshot").over(order).alias("previous_snapshot"),
         F.lead("snapshot").over(order).alias("next_snapshot"),
     )
+    # Daily folders: a small table, broadcast once its size is known.
+    if chain.count() <= MAX_BROADCAST_SNAPSHOTS:
+        chain = F.broadcast(chain)
     current = counts.select("snapshot", *domain.VALUE_COLUMNS, F.col("copies").alias("cur"), F.lit(0).cast("bigint").alias("prev"))
     carried = (
         counts.join(chain.select("snapshot", "next_snapshot"), "snapshot")
