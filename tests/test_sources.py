@@ -19,7 +19,7 @@ from policyflow.sources import landing, listing, snapshots
 from policyflow.sources.warehouse import Warehouse
 
 # ---------------------------------------------------------------------------
-# A plain-Python statement of the lenient CSV rules, used as the reference.
+# A plain-Python statement of the lenient CSV rules to compare against.
 
 
 def _split(line: str) -> list[str]:
@@ -66,7 +66,7 @@ def _double(field):
     return None
 
 
-def reference_parse(source_file, line_no, line):
+def python_parse(source_file, line_no, line):
     if line_no == 1:
         return None
     if line.endswith("\r"):
@@ -99,7 +99,7 @@ def _check_parse(spark, lines):
     got = {(r.source_file, r.line_no): tuple(r) for r in csv_source.parse_policy_lines(df).collect()}
     expected = {}
     for s, n, line in lines:
-        row = reference_parse(s, n, line)
+        row = python_parse(s, n, line)
         if row is not None:
             expected[(s, n)] = row
     assert set(got) == set(expected)
@@ -127,7 +127,7 @@ def test_parse_made_up_lines(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_parse_matches_reference_on_upload_lines(spark, folder):
+def test_parse_matches_python_on_upload_lines(spark, folder):
     lines = [tuple(r) for r in spark.read.parquet(f"{data_dir(folder)}/raw_lines.parquet").collect()]
     _check_parse(spark, lines)
 
@@ -265,13 +265,13 @@ def test_load_with_null_sex_writes_nothing(spark, scratch):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_upload_validation_counts_match_reference(spark, folder):
+def test_upload_validation_counts_match_python(spark, folder):
     from policyflow.plans.transform import upload_validation_counts
 
     lines = [tuple(r) for r in spark.read.parquet(f"{data_dir(folder)}/raw_lines.parquet").collect()]
     expected: dict[str, list[int]] = {}
     for s, n, line in lines:
-        row = reference_parse(s, n, line)
+        row = python_parse(s, n, line)
         if row is None:
             continue
         age, bmi, smoker, region, charges = row[2], row[4], row[6], row[7], row[8]
