@@ -337,3 +337,26 @@ def test_fact_keys_same_on_salted_path(spark, monkeypatch):
     salted = {r.claim_id: (r.customer_id, r.region_id) for r in salted_df.collect()}
     assert salted == plain
     assert all(c is not None and r is not None for c, r in salted.values())
+
+
+def test_hot_key_spreads_over_join_partitions(spark):
+    # A third of the rows share one key; salting must spread them out.
+    rows = spark.range(30000).select(
+        F.lit("f").alias("source_file"),
+        F.col("id").alias("line_no"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string"))).alias("k"),
+    )
+    dim = spark.range(997).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("k"), F.col("id").alias("v")).union(
+        spark.createDataFrame([("hot", -1)], "k string, v bigint")
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        joined = keys.lookup(rows, dim, [("k", "k")], ["v"], rows_per_split=500, max_broadcast_rows=0)
+        sizes = [r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 30000
+        assert max(sizes) < 0.2 * 30000
+        assert joined.where("v IS NULL").count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
