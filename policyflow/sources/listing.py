@@ -136,3 +136,33 @@ def newest_stamped_folder(listing: DataFrame, root: str, folder_prefix: str) ->
     if row is None:
         raise FileNotFoundError(f"no {folder_prefix}<yyyyMMdd_HHmmss> folder under {root}")
     return row["folder"]
+
+
+def late_snapshot_files(
+    listing: DataFrame,
+    root: str = domain.RAW_ROOT,
+    folder_prefix: str = domain.RAW_FOLDER_PREFIX,
+) -> DataFrame:
+    """Data files of snapshot folders directly under ``root`` that were modified
+    more than :data:`~policyflow.domain.LATE_FILE_AFTER` after their folder's
+    name stamp, with the delay in whole minutes."""
+    prefix = root.rstrip("/") + "/"
+    entries = distinct_entries(listing).select(
+        "path", "size_bytes", "modified_at", folder_of("path").alias("snapshot")
+    )
+    stamped = entries.where(
+        F.col("snapshot").startswith(prefix)
+        & ~F.substring(F.col("snapshot"), len(prefix) + 1, 1 << 30).contains("/")
+        & is_data_file(F.col("path"), F.col("size_bytes"))
+    ).withColumn(
+        "snapshot_time", folder_stamp_time(stamp_after(F.substring_index("snapshot", "/", -1), folder_prefix))
+    )
+    late_after = int(domain.LATE_FILE_AFTER.total_seconds())
+    delay = F.unix_timestamp("modified_at") - F.unix_timestamp("snapshot_time")
+    return stamped.where(F.col("snapshot_time").isNotNull() & (delay > late_after)).select(
+        "snapshot",
+        F.col("path").alias("file_path"),
+        "snapshot_time",
+        "modified_at",
+        F.floor(delay / 60).cast("bigint").alias("delay_minutes"),
+    )
