@@ -1,14 +1,12 @@
-"""Shared fixtures: one local Spark session and the test table folders.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session, the test data root and scratch
+folders. The folder holding sf0.001, sf0.01, sf0.1 and odd comes from
+TEST_DATA_DIR."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -33,19 +31,6 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the landing tables of ``folder`` as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for table in ("policy_rows", "raw_lines", "landed_files"):
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-    return con
-
-
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from policyflow.functions import normalized
 from policyflow.functions.paths import folder_of
 from policyflow.operators import validate

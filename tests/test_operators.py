@@ -325,7 +325,7 @@ def test_mixed_stamps_do_not_multiply_facts(spark):
 
 
 def test_fact_keys_same_on_salted_path(spark, monkeypatch):
-    from conftest import data_dir
+    from helpers import data_dir
     from policyflow.plans.daily import DailyRun
 
     p = DailyRun(spark, data_dir("odd")).processed()

@@ -10,7 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from policyflow import domain
 from policyflow.plans.load import run_load
 from policyflow.plans.transform import run_transform
