@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,15 +72,13 @@ def validate_policies(df: DataFrame, critical: Sequence[str] = domain.CRITICAL_C
     return df.where(is_valid(df, critical))
 
 
-def observe_validation(df: DataFrame, name: str = "validation") -> tuple[DataFrame, "object", DataFrame]:
+def observe_validation(df: DataFrame, name: str = "validation") -> tuple[DataFrame, Observation, DataFrame]:
     """Validate while counting rows in and rows valid in the same pass.
 
     Returns (valid rows, observation, all rows with the count attached). The
     counts become available from ``observation.get`` after the first action on
     the valid rows, so logging costs no extra scan.
     """
-    from pyspark.sql import Observation
-
     obs = Observation(name)
     flagged = df.withColumn("_valid", is_valid(df))
     observed = flagged.observe(

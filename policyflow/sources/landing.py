@@ -77,19 +77,22 @@ def _write_partition(store_root: str | None):
         stats: dict[str, list[int]] = {}
         try:
             for pdf in batches:
-                for target, line in zip(pdf["target_file"], pdf["line"]):
+                # Rows arrive sorted by file, then line: write each run of one
+                # file's lines as one block.
+                runs = (pdf["target_file"] != pdf["target_file"].shift()).cumsum()
+                for _, run in pdf.groupby(runs, sort=False):
+                    target = run["target_file"].iat[0]
                     if target != current:
                         if stream is not None:
                             stream.close()
                         filesystem, p = _filesystem(storage_path(target, store_root))
-                        parent = p.rsplit("/", 1)[0]
-                        filesystem.create_dir(parent, recursive=True)
+                        filesystem.create_dir(p.rsplit("/", 1)[0], recursive=True)
                         stream = filesystem.open_output_stream(p)
                         current = target
                         stats[target] = [0, 0]
-                    data = (line + "\n").encode("utf-8")
+                    data = ("\n".join(run["line"]) + "\n").encode("utf-8")
                     stream.write(data)
-                    stats[target][0] += 1
+                    stats[target][0] += len(run)
                     stats[target][1] += len(data)
         finally:
             if stream is not None:
