@@ -318,3 +318,19 @@ def test_load_of_five_processed_rows(spark, scratch):
     sections = {(r.section, r.name): (r.value, r.policy_count) for r in report.collect()}
     assert sections[("orphans", "fact_claims")][0] == 0
     assert sections[("avg_charges", "northwest")] == (12925.67, 2)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landed_upload_reads_back_as_the_same_policies(spark, scratch, folder):
+    from policyflow.plans.ingest import run_ingest
+
+    copied, summary = run_ingest(spark, data_dir(folder), store_root=scratch)
+    target = summary["target"]
+    landed_dir = landing.storage_path(target, scratch)
+    csv_files = [os.path.join(landed_dir, n) for n in os.listdir(landed_dir) if n.endswith(".csv")]
+    from_files = csv_source.scan_policy_csv(spark, csv_files).withColumn(
+        "source_file", F.concat(F.lit(target + "/"), F.substring_index("source_file", "/", -1))
+    )
+    from_lines = csv_source.parse_policy_lines(copied.withColumnRenamed("target_file", "source_file"))
+    assert from_files.count() == from_lines.count() > 0
+    assert from_files.exceptAll(from_lines).count() == 0
