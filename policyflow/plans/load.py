@@ -127,7 +127,7 @@ def run_load(
     return failures, report
 
 
-def _processed_star(spark: SparkSession, data_dir: str) -> tuple[DailyRun, DataFrame]:
+def _latest_processed(spark: SparkSession, data_dir: str) -> tuple[DailyRun, DataFrame]:
     run = DailyRun(spark, data_dir)
     return run, run.processed()
 
@@ -137,7 +137,7 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the shared work folder. Returns the failed checks (empty when loaded)."""
     run = DailyRun(spark, data_dir)
     processed_root = new_run_dir(spark, "processed")
-    transform_latest_snapshot(spark, data_dir, processed_root)
+    transform_latest_snapshot(spark, data_dir, processed_root, snapshot=run.snapshot)
     failures, _ = run_load(spark, processed_root, new_run_dir(spark, "warehouse"), run.load_time())
     return failures
 
@@ -145,55 +145,55 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_for(spark: SparkSession, data_dir: str) -> Star:
     """The three warehouse tables for the latest snapshot, staged once in the
     shared work folder so that reports over them do not rebuild them."""
-    run, processed = _processed_star(spark, data_dir)
+    run, processed = _latest_processed(spark, data_dir)
     return build_star(processed, run.load_time(), new_run_dir(spark, "star"))
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension of the latest snapshot."""
-    _, processed = _processed_star(spark, data_dir)
+    _, processed = _latest_processed(spark, data_dir)
     return dimensions.dim_customers(processed)
 
 
 def dim_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region dimension of the latest snapshot."""
-    _, processed = _processed_star(spark, data_dir)
+    _, processed = _latest_processed(spark, data_dir)
     return dimensions.dim_regions(processed)
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, processed = _processed_star(spark, data_dir)
+    _, processed = _latest_processed(spark, data_dir)
     return dimensions.distinct_customers(processed)
 
 
 def distinct_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, processed = _processed_star(spark, data_dir)
+    _, processed = _latest_processed(spark, data_dir)
     return dimensions.distinct_regions(processed)
 
 
 def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact table of the latest snapshot."""
-    run, processed = _processed_star(spark, data_dir)
+    run, processed = _latest_processed(spark, data_dir)
     return build_star(processed, run.load_time()).fact_claims
 
 
 def fact_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    run, processed = _processed_star(spark, data_dir)
+    run, processed = _latest_processed(spark, data_dir)
     return facts.fact_projection(processed, run.load_time())
 
 
 def customer_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, processed = _processed_star(spark, data_dir)
+    _, processed = _latest_processed(spark, data_dir)
     return facts.customer_key_lookup(processed, dimensions.customer_profiles(processed))
 
 
 def region_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, processed = _processed_star(spark, data_dir)
+    _, processed = _latest_processed(spark, data_dir)
     return facts.region_key_lookup(processed, dimensions.region_names(processed))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, processed = _processed_star(spark, data_dir)
+    _, processed = _latest_processed(spark, data_dir)
     return parse_stamps(processed).select(*domain.ROW_KEY, "ingestion_ts")
 
 
