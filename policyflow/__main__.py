@@ -32,6 +32,8 @@ REPORTS = {
     "validation_counts_by_snapshot": transform.validation_counts_by_snapshot,
     "upload_validation_counts": transform.upload_validation_counts,
     "snapshot_file_summary": quality.snapshot_file_summary,
+    "incomplete_snapshots": quality.incomplete_snapshots,
+    "late_snapshot_files": quality.late_snapshot_files,
     "expect_not_null": quality.expect_not_null,
     "expect_positive": quality.expect_positive,
     "expect_date_format": quality.expect_date_format,
