@@ -162,11 +162,13 @@ def dim_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct profiles of the latest snapshot's processed rows (stamp included) with their first row."""
     _, processed = _latest_processed(spark, data_dir)
     return dimensions.distinct_customers(processed)
 
 
 def distinct_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct normalised regions of the latest snapshot with their first row."""
     _, processed = _latest_processed(spark, data_dir)
     return dimensions.distinct_regions(processed)
 
@@ -178,21 +180,25 @@ def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact measures of the latest snapshot's rows with the load time, keyed by row."""
     run, processed = _latest_processed(spark, data_dir)
     return facts.fact_projection(processed, run.load_time())
 
 
 def customer_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each processed row's customer_id from the latest snapshot's customer dimension."""
     _, processed = _latest_processed(spark, data_dir)
     return facts.customer_key_lookup(processed, dimensions.customer_profiles(processed))
 
 
 def region_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each processed row's region_id from the latest snapshot's region dimension."""
     _, processed = _latest_processed(spark, data_dir)
     return facts.region_key_lookup(processed, dimensions.region_names(processed))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed rows' ingestion stamp as a zone-less timestamp, keyed by row."""
     _, processed = _latest_processed(spark, data_dir)
     return parse_stamps(processed).select(*domain.ROW_KEY, "ingestion_ts")
 
@@ -204,6 +210,7 @@ def dense_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each of the three warehouse tables built for the latest snapshot."""
     return reports.table_row_counts(star_for(spark, data_dir).tables())
 
 
@@ -213,11 +220,13 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_region_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of the latest snapshot with their region name."""
     star = star_for(spark, data_dir)
     return reports.fact_region_join(star.fact_claims, star.dim_regions)
 
 
 def top_profiles_by_policy_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customer profiles holding the most facts, ranked."""
     star = star_for(spark, data_dir)
     return reports.top_profiles_by_policy_count(star.fact_claims, star.dim_customers)
 

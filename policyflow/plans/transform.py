@@ -100,10 +100,12 @@ def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_null_critical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed rows with every critical field present (NaN counts as missing)."""
     return validate.drop_null_critical(DailyRun(spark, data_dir).policy_rows)
 
 
 def filter_valid_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed rows with age, BMI and premium in range."""
     return validate.filter_valid_ranges(DailyRun(spark, data_dir).policy_rows)
 
 
@@ -113,25 +115,30 @@ def invalid_row_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed rows with sex, smoker and region trimmed and lower-cased."""
     return enrich.normalize_text(DailyRun(spark, data_dir).policy_rows)
 
 
 def bmi_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed row's BMI class."""
     rows = DailyRun(spark, data_dir).policy_rows
     return rows.select(*domain.ROW_KEY, "bmi", bmi_category_expr("bmi").alias("bmi_category"))
 
 
 def age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed row's age group."""
     rows = DailyRun(spark, data_dir).policy_rows
     return rows.select(*domain.ROW_KEY, "age", age_group_expr("age").alias("age_group"))
 
 
 def charges_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed row's premium tier."""
     rows = DailyRun(spark, data_dir).policy_rows
     return rows.select(*domain.ROW_KEY, "charges", charges_bucket_expr("charges").alias("charges_bucket"))
 
 
 def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed row's underwriting risk score."""
     rows = DailyRun(spark, data_dir).policy_rows
     return rows.select(*domain.ROW_KEY, risk_score_expr("bmi", "smoker", "age").alias("risk_score"))
 
@@ -158,6 +165,7 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_rows(spark: SparkSession, data_dir: str, snapshot: str) -> DataFrame:
+    """The landed rows of one snapshot folder."""
     return rows_in_folder(DailyRun(spark, data_dir).policy_rows, snapshot)
 
 
