@@ -26,12 +26,15 @@ def band(col: str | Column, edges: Sequence[tuple[float, str]], top_label: str)
 
 
 def bmi_category(col: str | Column = "bmi") -> Column:
+    """BMI class: <18.5 underweight, <25 normal, <30 overweight, else obese."""
     return band(col, domain.BMI_BANDS, domain.BMI_TOP_LABEL)
 
 
 def age_group(col: str | Column = "age") -> Column:
+    """Age group: <25 'young adult', <40 adult, <60 middle_aged, else senior."""
     return band(col, domain.AGE_BANDS, domain.AGE_TOP_LABEL)
 
 
 def charges_bucket(col: str | Column = "charges") -> Column:
+    """Premium tier: <5000 low, <15000 medium, <30000 high, else very_high."""
     return band(col, domain.CHARGES_BANDS, domain.CHARGES_TOP_LABEL)

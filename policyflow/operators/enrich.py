@@ -27,14 +27,17 @@ def normalize_text(df: DataFrame, columns: Sequence[str] = domain.TEXT_COLUMNS)
 
 
 def with_bmi_category(df: DataFrame) -> DataFrame:
+    """Adds ``bmi_category``."""
     return df.withColumn("bmi_category", bmi_category("bmi"))
 
 
 def with_age_group(df: DataFrame) -> DataFrame:
+    """Adds ``age_group``."""
     return df.withColumn("age_group", age_group("age"))
 
 
 def with_charges_bucket(df: DataFrame) -> DataFrame:
+    """Adds ``charges_bucket``."""
     return df.withColumn("charges_bucket", charges_bucket("charges"))
 
 
@@ -56,6 +59,7 @@ def lineage_values(run_time: datetime | Column, version: str = domain.PIPELINE_V
 
 
 def with_lineage(df: DataFrame, run_time: datetime | Column, version: str = domain.PIPELINE_VERSION) -> DataFrame:
+    """Adds ``ingestion_timestamp`` and ``pipeline_version``."""
     return df.withColumns(lineage_values(run_time, version))
 
 

@@ -42,6 +42,7 @@ def region_charges_by_snapshot(valid_rows: DataFrame) -> DataFrame:
 
 
 def charges_by_age_group_and_smoker(processed: DataFrame) -> DataFrame:
+    """Average premium and count per age group and normalised smoker text."""
     return premium_summary(processed, "age_group", "smoker")
 
 
@@ -56,12 +57,14 @@ def bmi_category_mix_by_region(processed: DataFrame) -> DataFrame:
 
 
 def risk_by_age_and_bmi_band(processed: DataFrame) -> DataFrame:
+    """Mean risk score (unrounded) and count per age group and BMI class."""
     return processed.groupBy("age_group", "bmi_category").agg(
         F.avg("risk_score").alias("avg_risk"), F.count(F.lit(1)).alias("policy_count")
     )
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) for each named table."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
     out = parts[0]

@@ -14,20 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in a landing catalog folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of a landing catalog folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def policy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of every landed snapshot line."""
     return read_table(spark, data_dir, "policy_rows")
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Physical lines of partner uploads."""
     return read_table(spark, data_dir, "raw_lines")
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The object store listing."""
     return read_table(spark, data_dir, "landed_files")
