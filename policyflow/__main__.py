@@ -56,6 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     t.add_argument("--landing", required=True)
     t.add_argument("--processed", required=True)
     t.add_argument("--snapshot", help="raw snapshot folder; default: the latest in the listing")
+    t.add_argument("--complete-only", action="store_true", help="only consider folders with a _SUCCESS marker")
     lo = sub.add_parser("load", help="load the newest processed snapshot into the warehouse")
     lo.add_argument("--processed", required=True)
     lo.add_argument("--warehouse", required=True)
@@ -72,7 +73,9 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session()
     if args.command == "transform":
-        folder, counts = transform.transform_latest_snapshot(spark, args.landing, args.processed, args.snapshot)
+        folder, counts = transform.transform_latest_snapshot(
+            spark, args.landing, args.processed, args.snapshot, complete_only=args.complete_only
+        )
         print(folder, counts)
     elif args.command == "load":
         load_time = datetime.strptime(args.load_time, "%Y-%m-%d %H:%M:%S")

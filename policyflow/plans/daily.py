@@ -54,6 +54,7 @@ class DailyRun:
     data_dir: str
     raw_root: str = domain.RAW_ROOT
     snapshot_override: str | None = field(default=None)
+    complete_only: bool = False
 
     @cached_property
     def listing(self) -> DataFrame:
@@ -69,7 +70,9 @@ class DailyRun:
 
     @cached_property
     def snapshot(self) -> str:
-        return self.snapshot_override or listing_ops.latest_snapshot(self.listing, self.raw_root)
+        return self.snapshot_override or listing_ops.latest_snapshot(
+            self.listing, self.raw_root, complete_only=self.complete_only
+        )
 
     @cached_property
     def previous_snapshot(self) -> str:

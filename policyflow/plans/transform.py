@@ -46,10 +46,16 @@ def run_transform(
 
 
 def transform_latest_snapshot(
-    spark: SparkSession, data_dir: str, processed_root: str, snapshot: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    processed_root: str,
+    snapshot: str | None = None,
+    complete_only: bool = False,
 ) -> tuple[str, dict]:
-    """Run the transform on the latest raw snapshot of the landing catalog."""
-    run = DailyRun(spark, data_dir, snapshot_override=snapshot)
+    """Run the transform on the latest raw snapshot of the landing catalog (or
+    on ``snapshot``); with ``complete_only``, only folders holding their
+    completion marker count as candidates."""
+    run = DailyRun(spark, data_dir, snapshot_override=snapshot, complete_only=complete_only)
     log.info("transforming snapshot %s", run.snapshot)
     return run_transform(run.snapshot_rows(), processed_root, run.run_time())
 

@@ -56,9 +56,26 @@ def latest_candidate(listing: DataFrame, root: str = domain.RAW_ROOT) -> DataFra
     )
 
 
-def latest_snapshot(listing: DataFrame, root: str = domain.RAW_ROOT) -> str:
-    """Folder of the newest data file under ``root``; raises if there is none."""
-    row = latest_candidate(listing, root).head()
+def latest_complete_candidate(listing: DataFrame, root: str = domain.RAW_ROOT) -> DataFrame:
+    """Like :func:`latest_candidate`, among folders holding a ``_SUCCESS``
+    marker only, so a run never reads a snapshot that is still being written."""
+    finished = listing.where(file_name_of("path") == domain.SUCCESS_MARKER).select(
+        folder_of("path").alias("_folder")
+    ).distinct()
+    candidates = snapshot_candidates(listing, root).withColumn("_folder", folder_of("path"))
+    complete = candidates.join(finished, "_folder", "left_semi").drop("_folder")
+    return (
+        complete.orderBy(F.col("modified_at").desc(), F.col("path").desc())
+        .limit(1)
+        .select(folder_of("path").alias("snapshot"), F.col("path").alias("file_path"), F.col("modified_at"))
+    )
+
+
+def latest_snapshot(listing: DataFrame, root: str = domain.RAW_ROOT, complete_only: bool = False) -> str:
+    """Folder of the newest data file under ``root`` (with ``complete_only``, in
+    a folder that has its completion marker); raises if there is none."""
+    chosen = latest_complete_candidate(listing, root) if complete_only else latest_candidate(listing, root)
+    row = chosen.head()
     if row is None:
         raise FileNotFoundError(f"no non-empty .csv data file under {root}")
     return row["snapshot"]

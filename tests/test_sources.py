@@ -183,6 +183,19 @@ def test_land_upload_copies_lines_and_refuses_rerun(spark, scratch):
         landing.land_upload(lines, "s3a://landing-inbox/upload_20260101_141500", domain.RAW_ROOT, run_time, store_root=scratch)
 
 
+def test_latest_complete_snapshot_skips_unmarked_folder(spark):
+    entries = spark.createDataFrame(
+        [
+            ("s3a://landing-raw/insurance_20260101_060000/part-0.csv", 10, datetime(2026, 1, 1, 6, 1)),
+            ("s3a://landing-raw/insurance_20260101_060000/_SUCCESS", 0, datetime(2026, 1, 1, 6, 2)),
+            ("s3a://landing-raw/insurance_20260102_060000/part-0.csv", 10, datetime(2026, 1, 2, 6, 1)),
+        ],
+        "path string, size_bytes bigint, modified_at timestamp",
+    )
+    assert listing.latest_snapshot(entries).endswith("insurance_20260102_060000")
+    assert listing.latest_snapshot(entries, complete_only=True).endswith("insurance_20260101_060000")
+
+
 def test_latest_snapshot_needs_a_candidate(spark):
     empty = spark.createDataFrame(
         [("s3a://landing-raw/insurance_20260101_060000/_SUCCESS", 0, datetime(2026, 1, 1))],
