@@ -45,8 +45,14 @@ def storage_path(path: str, store_root: str | None) -> str:
 
 
 def _filesystem(path: str):
+    """Arrow file system and path for a Hadoop-style path (s3a://, file:, local)."""
     from pyarrow import fs
 
+    if path.startswith("file:"):
+        local = path[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        return fs.LocalFileSystem(), local
     uri = "s3://" + path[len("s3a://"):] if path.startswith("s3a://") else path
     if "://" not in uri:
         return fs.LocalFileSystem(), uri
