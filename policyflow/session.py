@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and
 # coalesces partitions at run time and splits skewed join partitions; the time
@@ -55,3 +55,14 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared work folder for one run."""
     return f"{shared_work_dir(spark)}/policyflow/{purpose}-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and return it as read back.
+
+    Later steps then read files that every executor reaches, instead of
+    computing ``df`` again; a lost executor costs only its own tasks.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
