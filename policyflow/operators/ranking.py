@@ -37,11 +37,11 @@ def with_rank(df: DataFrame, order: Sequence[str], rank_col: str, total_col: str
     starts = ranges.select(
         "_part",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"),
-        F.sum("_n").over(everything).alias("_total"),
+        F.sum("_n").over(everything).alias("_range_total"),
     )
     place = F.col("_seq").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
     out = placed.withColumn("_part", part).join(F.broadcast(starts), "_part")
     out = out.withColumn(rank_col, F.col("_start") + place)
     if total_col:
-        out = out.withColumn(total_col, F.col("_total"))
-    return out.drop("_part", "_seq", "_start", "_total")
+        out = out.withColumn(total_col, F.col("_range_total"))
+    return out.drop("_part", "_seq", "_start", "_range_total")
