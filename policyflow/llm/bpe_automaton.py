@@ -23,6 +23,7 @@ encoded alike; an empty table gives no rows; other columns are not read.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import re
@@ -252,6 +253,7 @@ class TokenAutomaton:
 def worker_encoder(tokenizer_json: str) -> tuple[TokenAutomaton, PieceEncoder]:
     """The automaton and its remembered pieces, made once in each Python worker."""
     automaton = TokenAutomaton(tokenizer_json)
+    gc.freeze()  # the tables stay; the collector need not visit them
     return automaton, PieceEncoder(automaton.encode_many)
 
 
