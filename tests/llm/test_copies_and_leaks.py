@@ -16,7 +16,7 @@ def text_of(draw, n):
 def changed(draw, text, n):
     words = text.split()
     for i in draw.sample(range(len(words)), n):
-        words[i] = "changed" + str(draw.random())
+        words[i] = f"changed{draw.getrandbits(40)}"
     return " ".join(words)
 
 
