@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyflow.llm.tables import table, text_or_empty
@@ -64,11 +64,19 @@ def benchmark_words(benchmark: DataFrame) -> DataFrame:
     return texts.mapInArrow(read, "item_id long, item_words binary, seeds array<long>, places array<long>")
 
 
+def map_places(seed: Column | np.ndarray) -> list:
+    """The two bits of the map that stand for a seed."""
+    mask = (1 << MAP_BITS) - 1
+    if isinstance(seed, Column):
+        return [F.shiftrightunsigned(seed, shift).bitwiseAND(F.lit(mask)) for shift in (0, MAP_BITS)]
+    return [seed >> shift & mask for shift in (0, MAP_BITS)]
+
+
 def seed_map(item_seeds: DataFrame) -> np.ndarray:
     """The bit map of all benchmark seeds: 2^MAP_BITS bits, however many there are."""
-    bit = F.col("seed").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
-    cells = item_seeds.groupBy(F.shiftright(bit, 3).alias("cell")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1), bit.bitwiseAND(F.lit(7)).cast("int"))).alias("bits")
+    bits = item_seeds.select(F.explode(F.array(*map_places(F.col("seed")))).alias("bit"))
+    cells = bits.groupBy(F.shiftright("bit", 3).alias("cell")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("bit").bitwiseAND(F.lit(7)).cast("int"))).alias("bits")
     )
     found = np.zeros(1 << (MAP_BITS - 3), np.uint8)
     for row in cells.toLocalIterator():
@@ -87,8 +95,10 @@ def suspects(docs: DataFrame, known: np.ndarray) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = hash_words(text.as_py())
                 found, places = seeds(words)
-                low = found & ((1 << MAP_BITS) - 1)
-                hit = np.flatnonzero(bits[low >> 3] >> (low & 7) & 1)
+                first, second = map_places(found)
+                hit = np.flatnonzero(bits[first >> 3] >> (first & 7) & 1)
+                second = second[hit]
+                hit = hit[(bits[second >> 3] >> (second & 7) & 1) == 1]
                 if hit.size:
                     ids.append(doc_id)
                     texts.append(words.tobytes())

@@ -27,7 +27,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyflow.llm.tables import bucket_of_id, table, text_or_empty
+from policyflow.llm.word_hashes import Remembered
 from policyflow.session import stage
 
 HELD_OUT_FOLDS = 10
@@ -49,14 +49,19 @@ SMOOTHING = 0.1  # of the plain word frequencies beside the model's score
 END = 0  # the hash that stands for the end of a text
 
 
-@lru_cache(500_000)
-def word_key(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) >> 1 or 1
+WORD_KEYS = Remembered(lambda word: xxhash.xxh64_intdigest(word) >> 1 or 1)
 
 
-def text_keys(text: str) -> np.ndarray:
-    """Hashes of the text's words, A-Z in lower case, and of its end."""
-    return np.array([*map(word_key, text.encode(errors="replace").lower().split()), END], np.int64)
+def text_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A-Z in lower case, with END after each text, and the
+    number of hashes for each text."""
+    keys, sizes = [], []
+    for text in texts:
+        words = text.as_py().encode(errors="replace").lower().split()
+        keys.append(np.fromiter(map(WORD_KEYS.__getitem__, words), np.int64, len(words)))
+        keys.append(np.array([END]))
+        sizes.append(len(words) + 1)
+    return np.concatenate([np.zeros(0, np.int64), *keys]), np.array(sizes, np.int64)
 
 
 def in_training() -> Column:
@@ -68,10 +73,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [text_keys(text.as_py()) for text in batch.column(0)]
-            if keys:
-                words, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
+            words, n = np.unique(text_keys(batch.column(0))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
 
     texts = docs.where(in_training()).select(text_or_empty().alias("text"))
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -94,12 +97,13 @@ class Lexicon:
         at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
         return np.where(self.words[at] == keys, at, -1)
 
-    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text's words, their places, and the context each stands in."""
-        keys = text_keys(text)
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All words of the texts, their places, the context each stands in, and
+        the number of words of each text."""
+        keys, sizes = text_keys(texts)
         places = self.places(keys)
         own = np.where(places >= 0, self.context[places] if len(self.words) else 0, CONTEXTS)
-        return keys, places, np.concatenate([own[-1:], own[:-1]])  # a text begins after an end
+        return keys, places, np.concatenate([own[-1:], own[:-1]]), sizes  # a text begins after an end
 
 
 def lexicon(counts: DataFrame) -> Lexicon:
@@ -121,20 +125,15 @@ def occurrences(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         lexicon = shared.value
         frequent = np.zeros((len(lexicon.words), CONTEXTS + 1), np.int64)
         for batch in batches:
-            words, contexts, ids, trains = [], [], [], []
-            for doc_id, train, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-                keys, places, context = lexicon.read(text.as_py())
-                rare = places < 0
-                words.append(keys[rare])
-                contexts.append(context[rare])
-                ids.append(np.full(len(words[-1]), doc_id))
-                trains.append(np.full(len(words[-1]), train))
-                if train:
-                    np.add.at(frequent, (places[~rare], context[~rare]), 1)
-            if words:
-                columns = [np.concatenate(x) for x in (words, contexts, ids, trains)]
-                columns[1] = columns[1].astype(np.int16)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.ones(len(columns[0]), np.int64))], names)
+            keys, places, context, sizes = lexicon.read(batch.column(2))
+            ids = np.repeat(batch.column(0).to_numpy(), sizes)
+            train = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), sizes)
+            counted = train & (places >= 0)
+            cells = places[counted] * (CONTEXTS + 1) + context[counted]
+            frequent += np.bincount(cells, minlength=frequent.size).reshape(frequent.shape)
+            rare = places < 0
+            columns = [keys[rare], context[rare].astype(np.int16), ids[rare], train[rare], np.ones(rare.sum(), np.int64)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names)
         place, context = np.nonzero(frequent)
         columns = [pa.array(lexicon.words[place]), pa.array(context.astype(np.int16)), pa.nulls(len(place), pa.int64())]
         yield pa.RecordBatch.from_arrays(
@@ -306,13 +305,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, chance, plain = tables.value
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                keys, places, context = lexicon.read(text.as_py())
-                found = places >= 0
-                at = places[found]
-                rows.append((len(keys), len(at), plain[at].sum(), chance[at, context[found]].sum(dtype=float)))
-            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate([pa.int64(), pa.int64(), pa.float64(), pa.float64()])]
+            keys, places, context, sizes = lexicon.read(batch.column(1))
+            found, text = places >= 0, np.repeat(np.arange(len(sizes)), sizes)
+            at, of = places[found], text[found]
+            sums = [np.bincount(of, x, len(sizes)) for x in (None, plain[at], chance[at, context[found]])]
+            columns = [pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_tokens", "n_known", "base", "score"])
 
     parts = "doc_id long, n_tokens long, n_known long, base double, score double"

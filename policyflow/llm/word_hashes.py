@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Callable
 
 import numpy as np
 import xxhash
@@ -12,14 +12,26 @@ WORDS = re.compile(r"\w+")
 MIX = 0x9E3779B97F4A7C15
 
 
-@lru_cache(500_000)
-def word_hash(word: str) -> int:
-    return xxhash.xxh64_intdigest(word.encode(errors="replace"))
+class Remembered(dict):
+    """The results of a function, kept until there are too many."""
+
+    def __init__(self, function: Callable, most: int = 500_000):
+        super().__init__()
+        self.function, self.most = function, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        found = self[key] = self.function(key)
+        return found
+
+
+WORD_HASHES = Remembered(lambda word: xxhash.xxh64_intdigest(word.encode(errors="replace")))
 
 
 def hash_words(text: str) -> np.ndarray:
     """One 64-bit hash for each word; case and punctuation don't count."""
-    return np.array(list(map(word_hash, WORDS.findall(text.lower()))), np.uint64)
+    return np.array(list(map(WORD_HASHES.__getitem__, WORDS.findall(text.lower()))), np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
