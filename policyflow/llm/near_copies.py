@@ -9,7 +9,8 @@
    go on.
 3. Registers are grouped to bands; representatives that agree in a band meet.
    Rather than all pairs, a band's best connected members are compared with
-   the others, exactly, on their shingle sets. Members already joined need no
+   the others: by the share of equal registers first, and where that allows
+   the similarity asked for, exactly, on their shingle sets. Members already joined need no
    further comparison. What is left meets more members in the next round,
    twice as many each time, until no two members of a band from different
    groups are uncompared.
@@ -23,10 +24,11 @@ gives no rows. ``one_of_each`` keeps all columns; only ids and texts are read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policyflow.llm.tables import table, text_or_empty
@@ -38,7 +40,15 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_REGISTERS = 6
 REGISTERS = BANDS * BAND_REGISTERS
+HALF = REGISTERS // 2
 FIRST_CENTRES = 2
+# Bits kept of each register, to count equal registers without the texts.
+PLANES = 4
+# Equal registers that a pair of similarity 0.8 has but once in a thousand cases
+# fewer than: three standard deviations below the mean.
+MIN_EQUAL = 85
+# Ids up to which a list goes to every task.
+BROADCAST_IDS = 2_000_000
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -73,31 +83,50 @@ def registers(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, shingles, size, bands) of every whole text."""
+    """(doc_id, text_key, shingles, size, bands, planes) of every whole text.
+
+    ``planes`` has the last bits of all registers: 64-bit numbers, of which
+    each PLANES in a row hold one bit each of the same 60 registers.
+    """
     factors = np.uint64(MIX) ** np.arange(BAND_REGISTERS, dtype=np.uint64)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets, sizes, bands = [], [], []
+            sets, sizes, bands, planes = [], [], [], []
             for text in batch.column("text"):
                 found, counts = shingles(text.as_py())
                 # 32 bits tell the shingles of two texts apart.
                 sets.append((found >> np.uint64(32)).astype(np.uint32).tobytes())
                 sizes.append(len(found))
-                keys = scramble((registers(found, counts).reshape(BANDS, -1) * factors).sum(1) + np.arange(BANDS, dtype=np.uint64))
+                first = registers(found, counts)
+                keys = scramble((first.reshape(BANDS, -1) * factors).sum(1) + np.arange(BANDS, dtype=np.uint64))
                 bands.append(keys.view(np.int64) if len(found) else [])
-            columns = [pa.array(sets, pa.binary()), pa.array(sizes, pa.int32()), pa.array(bands, pa.list_(pa.int64()))]
+                bits = first.reshape(-1, 1, HALF) >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
+                planes.append((bits << np.arange(HALF, dtype=np.uint64)).sum(2).ravel().view(np.int64))
+            numbers = pa.list_(pa.int64())
+            columns = [pa.array(sets, pa.binary()), pa.array(sizes, pa.int32()), pa.array(bands, numbers), pa.array(planes, numbers)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), *columns], ["doc_id", "text_key", "shingles", "size", "bands"]
+                [batch.column("doc_id"), batch.column("text_key"), *columns],
+                ["doc_id", "text_key", "shingles", "size", "bands", "planes"],
             )
 
     text = text_or_empty()
     # 128 bits tell different texts apart.
     return docs.select(F.col("doc_id").cast("long"), F.md5(text.cast("binary")).alias("text_key"), text.alias("text")).mapInArrow(
-        sketch, "doc_id long, text_key string, shingles binary, size int, bands array<long>"
+        sketch, "doc_id long, text_key string, shingles binary, size int, bands array<long>, planes array<long>"
     )
 
 
+def equal_registers(one: Column, other: Column) -> Column:
+    """How many registers of two texts look equal, from their planes."""
+
+    def differing(half: int) -> Column:
+        planes = [F.get(one, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k))) for k in range(half * PLANES, (half + 1) * PLANES)]
+        return F.bit_count(reduce(Column.bitwiseOR, planes))
+
+    return F.lit(REGISTERS) - differing(0) - differing(1)
+
+
 def similar(pairs: DataFrame, sets: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
     """The pairs (a, b) whose shingle sets are at least so similar."""
 
@@ -110,6 +139,10 @@ def similar(pairs: DataFrame, sets: DataFrame, at_least: float = SIMILARITY) ->
                 keep.append(shared >= at_least * (len(x) + len(y) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = stage(pairs, "pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed
+    sets = sets.join(needed, "doc_id", "left_semi")
     one, other = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("a", "b"))
     return pairs.join(one, "a").join(other, "b").select("a", "b", "a_set", "b_set").mapInArrow(verify, "a long, b long")
 
@@ -132,7 +165,7 @@ def components(links: DataFrame) -> DataFrame:
 def link_members(bands: DataFrame, sets: DataFrame) -> DataFrame:
     """(doc_id, group) of all representatives with a similar one.
 
-    ``bands`` has (band, doc_id, size) for members of bands with two or more.
+    ``bands`` has (band, doc_id, size, planes) for members of bands with two or more.
     """
     degree = bands.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("band")))
     score = degree.groupBy("doc_id").agg(F.sum("n").alias("score"))
@@ -149,7 +182,9 @@ def link_members(bands: DataFrame, sets: DataFrame) -> DataFrame:
         small, large = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
         pairs = one.join(
             other,
-            F.expr("x.band = y.band and x.rank < y.rank and x.group <> y.group") & (small >= large * F.lit(SIMILARITY)),
+            F.expr("x.band = y.band and x.rank < y.rank and x.group <> y.group")
+            & (small >= large * F.lit(SIMILARITY))
+            & (equal_registers(F.col("x.planes"), F.col("y.planes")) >= MIN_EQUAL),
         ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         found = stage(similar(pairs.distinct(), sets), "similar-pairs")
         if not found.isEmpty():
@@ -171,7 +206,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     rows = stage(sketches(docs), "sketches")
     classes = stage(rows.groupBy("text_key").agg(F.min("doc_id").alias("rep")), "text-classes")
     reps = classes.select(F.col("rep").alias("doc_id"))
-    members = rows.select("doc_id", "size", F.explode("bands").alias("band")).join(reps, "doc_id", "left_semi")
+    members = rows.select("doc_id", "size", "planes", F.explode("bands").alias("band")).join(reps, "doc_id", "left_semi")
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     bands = stage(members.join(shared, "band", "left_semi"), "bands")
     groups = link_members(bands, rows.select("doc_id", "shingles"))
