@@ -20,9 +20,11 @@ from pyspark.sql import types as T
 
 from policyflow import domain
 
-# Stands in for a field-separating comma while the line is split; it does not
-# occur in text files.
-SEPARATOR_MARK = "\u0001"
+# Two marks for use while a line is split: one for each field-separating comma,
+# and one for the character that both begin with, where the text holds it.
+MARK = "\u0001"
+SEPARATOR_MARK = MARK + "s"
+KEPT_MARK = MARK + "m"
 # Whole-field patterns; \z anchors at the very end (a Java '$' would also
 # match before a trailing line break).
 INTEGER_PATTERN = r"^-?[0-9]+\z"
@@ -44,11 +46,12 @@ def split_fields(line: Column) -> Column:
     their commas marked, the line is put back together and split on the mark.
     Linear in the line length.
     """
-    pieces = F.split(line, '"', -1)
+    pieces = F.split(F.replace(line, F.lit(MARK), F.lit(KEPT_MARK)), '"', -1)
     marked = F.transform(
         pieces, lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(SEPARATOR_MARK))).otherwise(piece)
     )
-    return F.split(F.array_join(marked, '"'), SEPARATOR_MARK, -1)
+    fields = F.split(F.array_join(marked, '"'), SEPARATOR_MARK, -1)
+    return F.transform(fields, lambda field: F.replace(field, F.lit(KEPT_MARK), F.lit(MARK)))
 
 
 def _unquoted(field: Column) -> Column:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyflow import domain
-from policyflow.functions import age_group, bmi_category
 from policyflow.operators.keys import lookup, position_parts, with_gapless_ids, with_positions
 from policyflow.operators.stamps import ntz_literal, parse_stamp
 
@@ -68,25 +67,37 @@ def distinct_regions(processed: DataFrame) -> DataFrame:
     return first_seen(processed, ["region"]).select("region", "first_source_file", "first_line_no")
 
 
-def customer_profiles(processed: DataFrame, ingestion_ts: datetime | None = None) -> DataFrame:
-    """The customer dimension plus each profile's ``row_count``.
+def first_profiles(processed: DataFrame, ingestion_ts: datetime | None) -> DataFrame:
+    """Each profile with the position, labels and stamp of its first row.
 
-    age_group and bmi_category come from the profile's first row (they are
-    functions of age and bmi), and so does ``ingestion_ts`` unless a fixed
-    value is passed.
+    Rows are first gathered by profile and labels, so only one row for each
+    way a profile was labelled is left to compare.
     """
     stamped = processed.withColumn(
         "ingestion_ts", ntz_literal(ingestion_ts) if ingestion_ts else parse_stamp(F.col("ingestion_timestamp"))
     )
-    firsts = first_seen(stamped, domain.PROFILE_KEYS, ["ingestion_ts"], with_names=False)
+    labels = ["age_group", "bmi_category"]
+    labelled = first_seen(stamped, [*domain.PROFILE_KEYS, *labels], ["ingestion_ts"], with_names=False)
+    first = F.min(F.struct("first_file_rank", "first_line_no", *labels, "ingestion_ts")).alias("first")
+    gathered = labelled.groupBy(*domain.PROFILE_KEYS).agg(first, F.sum("row_count").alias("row_count"))
+    return gathered.select(*domain.PROFILE_KEYS, "first.*", "row_count")
+
+
+def customer_profiles(processed: DataFrame, ingestion_ts: datetime | None = None) -> DataFrame:
+    """The customer dimension plus each profile's ``row_count``.
+
+    age_group and bmi_category are those of the profile's first row, and so is
+    ``ingestion_ts`` unless a fixed value is passed.
+    """
+    firsts = first_profiles(processed, ingestion_ts)
     numbered = with_gapless_ids(firsts, "first_file_rank", "first_line_no", "customer_id")
     return numbered.select(
         "customer_id",
         "age",
-        age_group("age").alias("age_group"),
+        "age_group",
         "sex",
         "bmi",
-        bmi_category("bmi").alias("bmi_category"),
+        "bmi_category",
         "smoker",
         "children",
         "ingestion_ts",
@@ -120,10 +131,7 @@ def merge_customer_dimension(
     Merging the same rows again changes nothing.
     """
     keys = domain.PROFILE_KEYS
-    stamped = processed.withColumn(
-        "ingestion_ts", ntz_literal(ingestion_ts) if ingestion_ts else parse_stamp(F.col("ingestion_timestamp"))
-    )
-    firsts = first_seen(stamped, keys, ["ingestion_ts"], with_names=False)
+    firsts = first_profiles(processed, ingestion_ts)
     new = firsts.alias("n").join(
         existing.select(*keys).alias("e"),
         F.expr(" AND ".join(f"n.{k} <=> e.{k}" for k in keys)),
@@ -134,10 +142,10 @@ def merge_customer_dimension(
     appended = numbered.select(
         "customer_id",
         "age",
-        age_group("age").alias("age_group"),
+        "age_group",
         "sex",
         "bmi",
-        bmi_category("bmi").alias("bmi_category"),
+        "bmi_category",
         "smoker",
         "children",
         "ingestion_ts",

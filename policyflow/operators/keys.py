@@ -1,18 +1,13 @@
 """Gap-free surrogate keys and skew-aware key lookups.
 
 ``with_gapless_ids`` gives the same ids as ``row_number() OVER (ORDER BY g, p)``
-without sending every row to one task. Rows are cut into blocks of at most
-2^block_bits consecutive positions of one group value; a row's id is the number
-of rows in earlier blocks plus its rank inside its block. The rank window is
-partitioned by block, so no window partition holds more than one block of
-rows however skewed the groups are, and only the small per-group table is
-ordered globally. The result is deterministic, so nothing is materialised.
+without sending every row to one task, however skewed the groups are.
 
 ``lookup`` left-joins rows to a dimension that is unique on its keys. Keys
 that hold many rows (a form-default profile, a dominant territory) are salted:
 their rows spread over several join partitions and the matching dimension row
-is replicated to each. The list of hot keys is a bounded top-k, so
-broadcasting it is safe; the dimension itself is broadcast only after counting
+is replicated to each. A hot key holds over a million rows, so the list of them
+is short enough to broadcast; the dimension itself is broadcast only after counting
 it.
 """
 
@@ -23,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_BITS = 16
+from policyflow.operators.ranking import with_rank
+
 LINE_BITS = 32
 # Above this many distinct files (about 120 MB of names and ranks) the
 # file-rank table is joined by shuffle rather than broadcast; adaptive
@@ -72,38 +68,14 @@ def position_parts(pos: Column) -> tuple[Column, Column]:
     return F.shiftright(pos, LINE_BITS), pos.bitwiseAND(F.lit((1 << LINE_BITS) - 1))
 
 
-def with_gapless_ids(
-    df: DataFrame,
-    group_col: str,
-    pos_col: str,
-    id_col: str,
-    start: int | Column = 1,
-    block_bits: int = DEFAULT_BLOCK_BITS,
-) -> DataFrame:
+def with_gapless_ids(df: DataFrame, group_col: str, pos_col: str, id_col: str, start: int = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` in (group_col, pos_col) order.
 
-    (group_col, pos_col) must be unique and non-null, and pos_col integral.
-    Rows are shuffled once, by block; the per-block counts are read from the
-    ranked rows on the same partitioning, so ``df`` is evaluated once.
+    (group_col, pos_col) must be unique. Rows are ordered in one pass, whatever
+    their number per group (see :func:`policyflow.operators.ranking.with_rank`).
     """
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    tagged = df.withColumn("_blk", F.shiftright(F.col(pos_col).cast("bigint"), block_bits))
-    in_block = Window.partitionBy(group_col, "_blk").orderBy(pos_col)
-    ranked = tagged.withColumn("_rank", F.row_number().over(in_block))
-    blocks = ranked.groupBy(group_col, "_blk").agg(F.max("_rank").cast("bigint").alias("_n"))
-    groups = blocks.groupBy(group_col).agg(F.sum("_n").alias("_gn"))
-    # One row per group value (e.g. per source file): small enough to order globally.
-    earlier_groups = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("_goff", F.coalesce(F.sum("_gn").over(earlier_groups), F.lit(0)))
-    earlier_blocks = Window.partitionBy(group_col).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.join(groups.select(group_col, "_goff"), group_col).select(
-        group_col,
-        "_blk",
-        (F.col("_goff") + F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0))).alias("_off"),
-    )
-    return ranked.join(offsets, [group_col, "_blk"]).withColumn(
-        id_col, (start_col - F.lit(1) + F.col("_off") + F.col("_rank")).cast("bigint")
-    ).drop("_blk", "_rank", "_off")
+    ranked = with_rank(df, [group_col, pos_col], "_rank")
+    return ranked.withColumn(id_col, (F.col("_rank") + F.lit(start)).cast("bigint")).drop("_rank")
 
 
 def key_condition(left: str, right: str, keys: Sequence[tuple[str, str]], null_safe: bool) -> Column:
@@ -119,19 +91,13 @@ def hot_keys(
     weights: DataFrame,
     keys: Sequence[str],
     weight_col: str = "row_count",
-    top_k: int = 64,
     rows_per_split: int = 1_000_000,
-    max_splits: int = 4096,
 ) -> DataFrame:
-    """At most ``top_k`` keys whose row count exceeds ``rows_per_split``, each with
-    the number of join partitions its rows should spread over."""
-    splits = F.least(F.ceil(F.col(weight_col) / F.lit(rows_per_split)), F.lit(max_splits)).cast("int")
-    return (
-        weights.where(F.col(weight_col) > rows_per_split)
-        .orderBy(F.col(weight_col).desc())
-        .limit(top_k)
-        .select(*keys, splits.alias("_splits"))
-    )
+    """The keys whose row count exceeds ``rows_per_split``, each with the number of
+    join partitions its rows should spread over. There is less than one such key
+    for each ``rows_per_split`` rows, so the list is small beside the data."""
+    splits = F.ceil(F.col(weight_col) / F.lit(rows_per_split)).cast("int")
+    return weights.where(F.col(weight_col) > rows_per_split).select(*keys, splits.alias("_splits"))
 
 
 def lookup(
@@ -143,7 +109,6 @@ def lookup(
     weight_col: str = "row_count",
     null_safe: bool = True,
     salt_cols: Sequence[str] = ("source_file", "line_no"),
-    top_k: int = 64,
     rows_per_split: int | None = None,
     max_broadcast_rows: int | None = None,
 ) -> DataFrame:
@@ -174,7 +139,7 @@ def lookup(
     if weights is None:
         weights = rows.groupBy(*row_keys).agg(F.count(F.lit(1)).alias(weight_col))
         weights = weights.toDF(*dim_keys, weight_col)
-    hot = F.broadcast(hot_keys(weights, dim_keys, weight_col, top_k, rows_per_split))
+    hot = F.broadcast(hot_keys(weights, dim_keys, weight_col, rows_per_split))
 
     salted_rows = (
         rows.alias("r")

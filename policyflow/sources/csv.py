@@ -1,9 +1,10 @@
 """CSV sources: physical lines with their line numbers, and the typed policy scan.
 
 ``scan_lines`` reads text files into (source_file, line_no, line) without a
-single-task pass: every split numbers its own lines, a small per-split count
-table gives each split its offset within the file, and the offsets are
-broadcast back to the scan, so lines are never shuffled.
+single-task pass: the lines are written once to the shared work folder with
+the split they came from and their order in it. A small per-split count table,
+read from that copy, gives each split its offset within the file. The files
+themselves are read once, so it doesn't matter how Spark would cut them later.
 
 ``parse_policy_lines`` turns such lines into typed policy rows, leniently:
 each file's header line and blank lines are skipped, and every malformed field
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policyflow.functions.csv_fields import parsed_fields, strip_carriage_return
-from policyflow.session import shared_work_dir
+from policyflow.session import stage
 
 HEADER_LINE_NO = 1
 # Above this many file splits the offsets are joined by shuffle, not broadcast.
@@ -34,7 +35,7 @@ def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     lines in earlier splits of the same file.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    scanned = (
+    scanned = stage(
         spark.read.option("lineSep", "\n")
         .text(paths)
         .select(
@@ -42,7 +43,8 @@ def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("seq"),
             F.col("value").alias("line"),
-        )
+        ),
+        "scanned-lines",
     )
     splits = scanned.groupBy("source_file", "block_start").agg(
         F.count("*").alias("lines"), F.min("seq").alias("first_seq")
@@ -51,10 +53,8 @@ def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     offsets = splits.withColumn("offset", F.coalesce(F.sum("lines").over(in_file), F.lit(0)))
-    # One row per split: checkpointed (reliably, in the shared work folder) so
-    # the count below and the join read it without scanning the files again.
-    shared_work_dir(spark)
-    offsets = offsets.checkpoint()
+    # One row per split.
+    offsets = stage(offsets, "split-offsets")
     side = F.broadcast(offsets) if offsets.count() <= MAX_BROADCAST_SPLITS else offsets
     return scanned.join(side, ["source_file", "block_start"]).select(
         "source_file",

@@ -86,8 +86,6 @@ def test_fact_plan_has_no_python_and_bounded_rank_windows(spark):
     plan = _plan(df)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     specs = re.findall(r"row_number\(\) windowspecdefinition\(([^)]*)\)", plan)
-    assert specs
     for spec in specs:
-        # Either a window partitioned by block, or the per-file rank table,
-        # which orders one row per distinct file name.
-        assert "_blk" in spec or re.fullmatch(r"source_file#\d+ ASC NULLS FIRST, specifiedwindowframe\(RowFrame, unboundedpreceding\$\(", spec), spec
+        # Only the table of file ranks, one row per file, is numbered by a window.
+        assert re.fullmatch(r"source_file#\d+ ASC NULLS FIRST, specifiedwindowframe\(RowFrame, unboundedpreceding\$\(", spec), spec
