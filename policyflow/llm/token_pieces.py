@@ -14,8 +14,8 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Pieces remembered by one worker: about 150 MB.
-REMEMBERED = 600_000
+# Pieces remembered by one worker: about 60 MB.
+REMEMBERED = 250_000
 # Characters of text that are looked up together.
 GROUP = 4_000_000
 # Characters of a stretch that is encoded in one call.

@@ -15,7 +15,7 @@ MIX = 0x9E3779B97F4A7C15
 class Remembered(dict):
     """The results of a function, kept until there are too many."""
 
-    def __init__(self, function: Callable, most: int = 500_000):
+    def __init__(self, function: Callable, most: int = 200_000):
         super().__init__()
         self.function, self.most = function, most
 
