@@ -6,7 +6,7 @@ the defaults the jobs pass in.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import types as T
 
@@ -34,6 +34,9 @@ POLICY_ROW_COLUMNS = ROW_KEY + VALUE_COLUMNS
 # Fields that must be present for a row to be usable.
 CRITICAL_COLUMNS = ["age", "bmi", "charges", "smoker", "region"]
 
+# Fields that a row needs for the warehouse, which accepts no nulls.
+LOADABLE_COLUMNS = CRITICAL_COLUMNS + ["sex", "children"]
+
 # Accepted ranges: 0 < age <= 120, bmi > 0, charges > 0.
 AGE_MIN_EXCLUSIVE = 0
 AGE_MAX_INCLUSIVE = 120
@@ -77,6 +80,10 @@ SUCCESS_MARKER = "_SUCCESS"
 TRANSFORM_DELAY = timedelta(hours=1)
 LOAD_DELAY = timedelta(hours=1, minutes=30)
 LANDING_INTERVAL = timedelta(days=1)
+# Run time stamped on rows when a query over all snapshots is given none.
+DEFAULT_RUN_TIME = datetime(2026, 3, 11, 7)
+# Agreed bounds of premium divided by claim amount, both allowed.
+CLAIM_RATIO_BOUNDS = (0.5, 20.0)
 # A data file modified more than this after its folder stamp is late.
 LATE_FILE_AFTER = timedelta(hours=1)
 

@@ -90,6 +90,20 @@ def check_foreign_keys(
     return out
 
 
+def unmatched_rows(
+    table_name: str, column_name: str, rows: DataFrame, dim: DataFrame, keys: Mapping[str, str]
+) -> DataFrame:
+    """One check row: how many ``rows`` find no row in ``dim`` by their natural key.
+
+    ``keys`` maps columns of ``rows`` to those of ``dim``; nulls are equal. Rows
+    are counted for each key first, so that a frequent key is one row of the join.
+    """
+    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).alias("r")
+    match = " AND ".join(f"r.{a} <=> d.{b}" for a, b in keys.items())
+    missing = counted.join(dim.alias("d"), F.expr(match), "left_anti")
+    return _stack(missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("v0")), [(table_name, column_name)])
+
+
 def orphan_fact_count(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: facts whose customer_id is null or not in the customer dimension."""
     return missing_references(fact, "customer_id", customers).select(F.col("v0").cast("bigint").alias("orphans"))
@@ -174,14 +188,15 @@ def expect_no_duplicates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def expect_ratio_between(
     df: DataFrame, numerator: str, denominator: str, low: float, high: float
 ) -> DataFrame:
-    """One row: rows whose numerator/denominator lies outside [low, high], and rows
-    whose ratio is undefined (a null side or a zero denominator)."""
-    ratio = F.try_divide(F.col(numerator), F.col(denominator))
+    """One row: row_count, null_count, violations and passed.
+
+    A ratio is missing when a side is null or NaN, the denominator is 0 or both
+    sides are infinite; missing ratios are no violations. Both bounds are allowed.
+    """
+    quotient = F.try_divide(F.col(numerator), F.col(denominator))
+    ratio = F.when(~F.isnan(quotient), quotient)
     return df.agg(
-        F.count_if(ratio.isNotNull() & ~ratio.between(low, high)).cast("bigint").alias("violations"),
-        F.count_if(ratio.isNull()).cast("bigint").alias("undefined"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(ratio.isNull()).cast("bigint").alias("null_count"),
+        F.count_if(~ratio.between(low, high)).cast("bigint").alias("violations"),
     ).withColumn("passed", F.col("violations") == 0)
-
-
-def empty_check_frame(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], CHECK_SCHEMA)

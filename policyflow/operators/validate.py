@@ -72,7 +72,9 @@ def validate_policies(df: DataFrame, critical: Sequence[str] = domain.CRITICAL_C
     return df.where(is_valid(df, critical))
 
 
-def observe_validation(df: DataFrame, name: str = "validation") -> tuple[DataFrame, Observation, DataFrame]:
+def observe_validation(
+    df: DataFrame, name: str = "validation", critical: Sequence[str] = domain.CRITICAL_COLUMNS
+) -> tuple[DataFrame, Observation, DataFrame]:
     """Validate while counting rows in and rows valid in the same pass.
 
     Returns (valid rows, observation, all rows with the count attached). The
@@ -80,7 +82,7 @@ def observe_validation(df: DataFrame, name: str = "validation") -> tuple[DataFra
     the valid rows, so logging costs no extra scan.
     """
     obs = Observation(name)
-    flagged = df.withColumn("_valid", is_valid(df))
+    flagged = df.withColumn("_valid", is_valid(df, critical))
     observed = flagged.observe(
         obs, F.count(F.lit(1)).alias("rows_read"), F.count_if("_valid").alias("rows_valid")
     )

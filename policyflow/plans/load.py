@@ -1,11 +1,9 @@
 """The daily load: star schema from the newest processed snapshot, checks, reload.
 
-``run_load`` builds dim_customers, dim_regions and fact_claims, stages each as
-Parquet in the shared work folder (which cuts lineage and means every table is
-computed once), runs every constraint check on the staged tables, and only if
-none fails overwrites the three warehouse tables by column name. Then it
-returns the post-load report. A crash between overwrites leaves mixed tables,
-and running the load again repairs them.
+``run_load`` writes dim_customers, dim_regions and fact_claims once, to a new
+folder of the warehouse, runs every constraint check on them, and only if none
+fails lets readers switch to all three in one step. Then it returns the
+post-load report.
 """
 
 from __future__ import annotations
@@ -23,8 +21,8 @@ from policyflow.operators.stamps import parse_timestamps as parse_stamps
 from policyflow.plans import sql_parts as sql
 from policyflow.plans.daily import DailyRun
 from policyflow.plans.transform import transform_latest_snapshot
-from policyflow.session import new_run_dir
-from policyflow.sources import snapshots
+from policyflow.session import new_run_dir, stage
+from policyflow.sources import files, snapshots
 from policyflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -101,7 +99,6 @@ def run_load(
     processed_root: str,
     warehouse_root: str,
     load_time: datetime,
-    staging_dir: str | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Load the newest processed snapshot into the warehouse.
 
@@ -111,19 +108,21 @@ def run_load(
     warehouse = Warehouse(spark, warehouse_root)
     warehouse.create_missing()
     processed = snapshots.read_latest_snapshot(spark, processed_root)
-    staging_dir = staging_dir or new_run_dir(spark, "load-staging")
-    star = build_star(processed, load_time, staging_dir)
-    failures = load_failures(star)
-    failed = failures.collect()  # at most one row per checked column
+    load = warehouse.new_load()
+    star = build_star(processed, load_time, f"{warehouse.root}/{load}")
+    checked = load_failures(star)
+    failed = checked.collect()  # at most one row per checked column
+    failures = spark.createDataFrame(failed, checked.schema)
     if failed:
         for row in failed:
             log.error("load refused: %s.%s %s violations=%d", row.table_name, row.column_name, row.check, row.violations)
+        files.remove(spark, f"{warehouse.root}/{load}")
         return failures, None
-    warehouse.overwrite_all(star.tables())
+    warehouse.publish({name: f"{load}/{name}" for name in star.tables()})
     loaded = Star(warehouse.read("dim_customers"), warehouse.read("dim_regions"), warehouse.read("fact_claims"))
     report = star_report(loaded)
-    for row in report.collect():
-        log.info("report %s %s %s %s", row.section, row.name, row.value, row.policy_count)
+    for row in report.where("section <> 'avg_charges'").collect():  # four rows
+        log.info("report %s %s %s", row.section, row.name, row.value)
     return failures, report
 
 
@@ -176,7 +175,7 @@ def distinct_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact table of the latest snapshot."""
     run, processed = _latest_processed(spark, data_dir)
-    return build_star(processed, run.load_time()).fact_claims
+    return build_star(processed, run.load_time(), new_run_dir(spark, "star")).fact_claims
 
 
 def fact_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,13 +187,13 @@ def fact_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each processed row's customer_id from the latest snapshot's customer dimension."""
     _, processed = _latest_processed(spark, data_dir)
-    return facts.customer_key_lookup(processed, dimensions.customer_profiles(processed))
+    return facts.customer_key_lookup(processed, stage(dimensions.customer_profiles(processed), "customers"))
 
 
 def region_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each processed row's region_id from the latest snapshot's region dimension."""
     _, processed = _latest_processed(spark, data_dir)
-    return facts.region_key_lookup(processed, dimensions.region_names(processed))
+    return facts.region_key_lookup(processed, stage(dimensions.region_names(processed), "regions"))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +240,8 @@ def previous_star(spark: SparkSession, data_dir: str) -> tuple[DailyRun, DataFra
     today's load) and the latest snapshot's processed rows."""
     run = DailyRun(spark, data_dir)
     previous = run.processed(run.previous_snapshot)
-    return run, dimensions.dim_customers(previous), dimensions.dim_regions(previous)
+    customers = stage(dimensions.dim_customers(previous), "customers")
+    return run, customers, stage(dimensions.dim_regions(previous), "regions")
 
 
 def customer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,32 +251,23 @@ def customer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.merge_customer_dimension(existing, run.processed())
 
 
-def stale_dimension_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Today's facts keyed against the dimensions of the previous load.
-
-    Profiles and regions new today find no key, so their facts carry nulls:
-    this is what the foreign-key checks and the orphan count measure before
-    today's dimensions are loaded.
-    """
-    run, customers, regions = previous_star(spark, data_dir)
-    fact = facts.fact_claims(run.processed(), customers, regions, run.load_time())
-    return fact, customers, regions
-
-
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts of the latest snapshot whose customer or region key is missing from
-    the previous load's dimensions."""
-    fact, customers, regions = stale_dimension_facts(spark, data_dir)
-    return checks.check_foreign_keys("fact_claims", fact, [("customer_id", customers), ("region_id", regions)]).select(
-        "table_name", "column_name", "violations"
+    the previous load's dimensions. Profiles and regions new today have no key there
+    yet, which is what this measures before today's dimensions are loaded."""
+    run, customers, regions = previous_star(spark, data_dir)
+    rows = run.processed()
+    return checks.unmatched_rows("fact_claims", "customer_id", rows, customers, {k: k for k in domain.PROFILE_KEYS}).unionByName(
+        checks.unmatched_rows("fact_claims", "region_id", rows, regions, {"region": "region_name"})
     )
 
 
 def orphan_fact_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts of the latest snapshot with no customer in the previous load's
     customer dimension."""
-    fact, customers, _ = stale_dimension_facts(spark, data_dir)
-    return checks.orphan_fact_count(fact, customers)
+    run, customers, _ = previous_star(spark, data_dir)
+    found = checks.unmatched_rows("fact_claims", "customer_id", run.processed(), customers, {k: k for k in domain.PROFILE_KEYS})
+    return found.select(F.col("violations").alias("orphans"))
 
 
 # DuckDB oracles over the landing tables, each stating what the query above of

@@ -9,6 +9,7 @@ observed during the write, so the raw rows are scanned once.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,10 @@ from policyflow.functions import risk_score as risk_score_expr
 from policyflow.functions.paths import folder_of
 from policyflow.operators import enrich, validate
 from policyflow.plans import sql_parts as sql
-from policyflow.plans.daily import DailyRun, rows_in_folder
-from policyflow.session import new_run_dir
+from policyflow.plans.daily import DailyRun, processed_rows
+from policyflow.session import new_run_dir, stage
 from policyflow.sources import csv as csv_source
+from policyflow.sources import files
 from policyflow.sources import listing as listing_ops
 from policyflow.sources import snapshots
 
@@ -31,12 +33,16 @@ log = logging.getLogger(__name__)
 
 
 def run_transform(
-    rows: DataFrame, processed_root: str, run_time: datetime, version: str = domain.PIPELINE_VERSION
+    rows: DataFrame,
+    processed_root: str,
+    run_time: datetime,
+    version: str = domain.PIPELINE_VERSION,
+    critical: Sequence[str] = domain.CRITICAL_COLUMNS,
 ) -> tuple[str, dict]:
     """Validate and enrich ``rows`` (one raw snapshot) and write them as
     ``{processed_root}/transformed_<run time>``, replacing a folder of that
-    name. Returns the folder and the rows read, valid, dropped and written."""
-    valid, obs, _ = validate.observe_validation(rows)
+    name. Rows need all ``critical`` fields. Returns the folder and the rows read, valid, dropped and written."""
+    valid, obs, _ = validate.observe_validation(rows, critical=critical)
     processed = enrich.enrich_policies(valid, run_time, version).select(*domain.PROCESSED_COLUMNS)
     folder = snapshots.snapshot_folder(processed_root, run_time)
     written = snapshots.write_snapshot(processed, folder)
@@ -51,13 +57,29 @@ def transform_latest_snapshot(
     processed_root: str,
     snapshot: str | None = None,
     complete_only: bool = False,
+    run_time: datetime | None = None,
 ) -> tuple[str, dict]:
     """Run the transform on the latest raw snapshot of the landing catalog (or
-    on ``snapshot``); with ``complete_only``, only folders holding their
+    on ``snapshot``) as of ``run_time``, by default an hour after the snapshot's name
+    stamp; with ``complete_only``, only folders holding their
     completion marker count as candidates."""
     run = DailyRun(spark, data_dir, snapshot_override=snapshot, complete_only=complete_only)
     log.info("transforming snapshot %s", run.snapshot)
-    return run_transform(run.snapshot_rows(), processed_root, run.run_time())
+    return run_transform(run.snapshot_rows(), processed_root, run_time or run.run_time())
+
+
+def transform_landed_files(
+    spark: SparkSession,
+    raw_root: str,
+    processed_root: str,
+    run_time: datetime,
+    critical: Sequence[str] = domain.CRITICAL_COLUMNS,
+) -> tuple[str, dict]:
+    """Run the transform on the CSV files of the newest snapshot folder under
+    ``raw_root``, chosen from the storage's own file listing."""
+    folder = listing_ops.latest_snapshot(files.file_listing(spark, raw_root), files.qualified(spark, raw_root))
+    log.info("transforming the files in %s", folder)
+    return run_transform(csv_source.scan_policy_csv(spark, f"{folder}/*.csv"), processed_root, run_time, critical=critical)
 
 
 def transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +120,12 @@ def validation_counts_by_snapshot(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All landed rows passing validation, unchanged. Rows in, valid and
-    dropped are counted in one aggregate pass and logged."""
-    rows = DailyRun(spark, data_dir).policy_rows
-    validate.log_validation_counts(validate.validation_counts(rows).first().asDict(), "validate_policies")
-    return validate.validate_policies(rows)
+    """All landed rows passing validation, unchanged. They are staged, so that the
+    rows in, valid and dropped are counted for the log in the same pass."""
+    valid, seen, _ = validate.observe_validation(DailyRun(spark, data_dir).policy_rows, "validate_policies")
+    staged = stage(valid, "valid-policies")
+    validate.log_validation_counts(seen.get, "validate_policies")
+    return staged
 
 
 def drop_null_critical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,20 +172,16 @@ def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*domain.ROW_KEY, risk_score_expr("bmi", "smoker", "age").alias("risk_score"))
 
 
-def lineage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed row stamped with the latest run's time text and version."""
-    run = DailyRun(spark, data_dir)
-    return enrich.with_lineage(run.policy_rows, run.run_time()).select(
+def lineage_columns(spark: SparkSession, data_dir: str, run_time: datetime = domain.DEFAULT_RUN_TIME) -> DataFrame:
+    """Every landed row stamped with the run time as text and the version."""
+    return enrich.with_lineage(DailyRun(spark, data_dir).policy_rows, run_time).select(
         *domain.ROW_KEY, "ingestion_timestamp", "pipeline_version"
     )
 
 
-def enrich_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All valid landed rows, enriched with the latest run's time."""
-    run = DailyRun(spark, data_dir)
-    return enrich.enrich_policies(validate.validate_policies(run.policy_rows), run.run_time()).select(
-        *domain.PROCESSED_COLUMNS
-    )
+def enrich_policies(spark: SparkSession, data_dir: str, run_time: datetime = domain.DEFAULT_RUN_TIME) -> DataFrame:
+    """All valid landed rows, enriched as of the run time."""
+    return processed_rows(DailyRun(spark, data_dir).policy_rows, run_time)
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,12 +189,6 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_source.parse_policy_lines(DailyRun(spark, data_dir).raw_lines)
 
 
-def snapshot_rows(spark: SparkSession, data_dir: str, snapshot: str) -> DataFrame:
-    """The landed rows of one snapshot folder."""
-    return rows_in_folder(DailyRun(spark, data_dir).policy_rows, snapshot)
-
-
-
 # DuckDB oracles over the landing tables (views policy_rows, raw_lines,
 # landed_files), each stating what the query above of the same name returns.
 
@@ -271,26 +284,22 @@ AGE_GROUP_SQL = f"SELECT source_file, line_no, age, {sql.AGE_GROUP} AS age_group
 CHARGES_BUCKET_SQL = f"SELECT source_file, line_no, charges, {sql.CHARGES_BUCKET} AS charges_bucket FROM policy_rows"
 RISK_SCORE_SQL = f"SELECT source_file, line_no, {sql.RISK} AS risk_score FROM policy_rows"
 
-# Every landed row with the latest run's time text and the version.
-LINEAGE_COLUMNS_SQL = (
-    "WITH " + sql.LATEST_SNAPSHOT + """
-SELECT source_file, line_no, run.run_text AS ingestion_timestamp, '1.0.0' AS pipeline_version
-FROM policy_rows, run
+# Every landed row with the default run time as text and the version.
+LINEAGE_COLUMNS_SQL = f"""
+SELECT source_file, line_no, '{domain.DEFAULT_RUN_TIME}' AS ingestion_timestamp, '1.0.0' AS pipeline_version
+FROM policy_rows
 """
-)
 
-# Every valid landed row enriched with the latest run's time.
-ENRICH_POLICIES_SQL = (
-    "WITH " + sql.LATEST_SNAPSHOT + f"""
+# Every valid landed row enriched as of the default run time.
+ENRICH_POLICIES_SQL = f"""
 SELECT source_file, line_no, age, {sql.norm('sex')} AS sex, bmi, children,
        {sql.norm('smoker')} AS smoker, {sql.norm('region')} AS region, charges,
        {sql.BMI_CATEGORY} AS bmi_category, {sql.AGE_GROUP} AS age_group, {sql.RISK} AS risk_score,
-       {sql.CHARGES_BUCKET} AS charges_bucket, run.run_text AS ingestion_timestamp,
+       {sql.CHARGES_BUCKET} AS charges_bucket, '{domain.DEFAULT_RUN_TIME}' AS ingestion_timestamp,
        '1.0.0' AS pipeline_version
-FROM policy_rows, run
+FROM policy_rows
 WHERE {sql.VALID}
 """
-)
 
 PARQUET_SNAPSHOT_WRITE_SQL = TRANSFORM_JOB_SQL
 
@@ -300,3 +309,21 @@ def upload_validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows dropped, to show which partners send unusable rows."""
     typed = csv_source.parse_policy_lines(DailyRun(spark, data_dir).raw_lines)
     return validate.validation_counts_by(typed, "source_file")
+
+
+def latest_complete_snapshot_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest raw snapshot folder that has its completion marker, with its
+    newest data file; fails if there is none."""
+    found = listing_ops.latest_complete_candidate(DailyRun(spark, data_dir).listing)
+    if found.isEmpty():
+        raise FileNotFoundError(f"no finished snapshot under {domain.RAW_ROOT}")
+    return found
+
+
+# The newest data file among folders with a completion marker.
+LATEST_COMPLETE_SNAPSHOT_SELECT_SQL = LATEST_SNAPSHOT_SELECT_SQL.replace(
+    "ORDER BY",
+    f"""  AND {sql.folder('path')} IN (
+    SELECT {sql.folder('path')} FROM landed_files WHERE regexp_extract(path, '[^/]*$') = '_SUCCESS')
+ORDER BY""",
+)

@@ -1,35 +1,28 @@
 """Landing raw snapshots: copy an upload folder's files line for line into a new,
 time-stamped raw snapshot folder, keeping every earlier snapshot.
 
-Files are written by Spark tasks: rows are clustered by target file and sorted
-by line number, and each task streams its files to storage through Arrow's
-file system layer, so no file passes through the driver. A rerun for the same
-run time fails instead of overwriting.
+Spark's text writer writes the lines, so attempts of one task can't collide and
+the storage settings are those of every other table. Files get their names in a
+hidden folder, which is renamed to the snapshot folder at the end: a landing that
+breaks off leaves no snapshot folder, and can be run again. A finished folder
+is never overwritten.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from policyflow import domain
 from policyflow.functions.paths import file_name_of, folder_of
+from policyflow.sources import files
 
 log = logging.getLogger(__name__)
 
-WRITE_STATS_SCHEMA = T.StructType(
-    [
-        T.StructField("target_file", T.StringType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("bytes", T.LongType()),
-    ]
-)
-
 
 def raw_snapshot_folder(raw_root: str, run_time: datetime, prefix: str = domain.RAW_FOLDER_PREFIX) -> str:
     return f"{raw_root.rstrip('/')}/{prefix}{run_time:%Y%m%d_%H%M%S}"
@@ -44,28 +37,6 @@ def storage_path(path: str, store_root: str | None) -> str:
     return f"{store_root.rstrip('/')}/{rest}"
 
 
-def _filesystem(path: str):
-    """Arrow file system and path for a Hadoop-style path (s3a://, file:, local)."""
-    from pyarrow import fs
-
-    if path.startswith("file:"):
-        local = path[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return fs.LocalFileSystem(), local
-    uri = "s3://" + path[len("s3a://"):] if path.startswith("s3a://") else path
-    if "://" not in uri:
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(uri)
-
-
-def folder_exists(path: str) -> bool:
-    from pyarrow import fs
-
-    filesystem, p = _filesystem(path)
-    return filesystem.get_file_info(p).type != fs.FileType.NotFound
-
-
 def copied_lines(lines: DataFrame, source_folder: str, target_folder: str) -> DataFrame:
     """(target_file, line_no, line) for every line of every file in ``source_folder``."""
     prefix = target_folder.rstrip("/") + "/"
@@ -76,54 +47,29 @@ def copied_lines(lines: DataFrame, source_folder: str, target_folder: str) -> Da
     )
 
 
-def _write_partition(store_root: str | None):
-    def write(batches):
-        stream = None
-        current = None
-        stats: dict[str, list[int]] = {}
-        try:
-            for pdf in batches:
-                # Rows arrive sorted by file, then line: write each run of one
-                # file's lines as one block.
-                runs = (pdf["target_file"] != pdf["target_file"].shift()).cumsum()
-                for _, run in pdf.groupby(runs, sort=False):
-                    target = run["target_file"].iat[0]
-                    if target != current:
-                        if stream is not None:
-                            stream.close()
-                        filesystem, p = _filesystem(storage_path(target, store_root))
-                        filesystem.create_dir(p.rsplit("/", 1)[0], recursive=True)
-                        stream = filesystem.open_output_stream(p)
-                        current = target
-                        stats[target] = [0, 0]
-                    data = ("\n".join(run["line"]) + "\n").encode("utf-8")
-                    stream.write(data)
-                    stats[target][0] += len(run)
-                    stats[target][1] += len(data)
-        finally:
-            if stream is not None:
-                stream.close()
-        if stats:
-            yield pd.DataFrame(
-                {
-                    "target_file": list(stats),
-                    "lines": [v[0] for v in stats.values()],
-                    "bytes": [v[1] for v in stats.values()],
-                }
-            )
-
-    return write
-
-
-def write_text_files(files: DataFrame, store_root: str | None = None) -> DataFrame:
-    """Write (target_file, line_no, line) rows as text files, one line each, in
-    line order. Returns per-file line and byte counts (one row per file).
-
-    Each file goes to exactly one task; a retried task rewrites its files from
-    the start, so the result does not depend on task failures.
+def write_text_files(lines: DataFrame, folder: str, work: str) -> dict:
+    """Write (target_file, line_no, line) rows to ``folder``, one text file for
+    each target file under its own name, one line each, in line order.
+
+    A file is written by one task, which streams its lines. ``work`` is a new folder
+    on the same storage; its files are renamed into ``folder``. Returns the
+    number of files, lines and bytes.
     """
-    clustered = files.repartition("target_file").sortWithinPartitions("target_file", "line_no")
-    return clustered.select("target_file", "line").mapInPandas(_write_partition(store_root), WRITE_STATS_SCHEMA)
+    spark = lines.sparkSession
+    # One row per file of an upload.
+    numbers = lines.select("target_file").distinct().withColumn("file_no", F.row_number().over(Window.orderBy("target_file")))
+    named = {row["file_no"]: row["target_file"].rsplit("/", 1)[-1] for row in numbers.collect()}
+    seen = Observation("landed")
+    rows = lines.join(numbers, "target_file").repartition("file_no").sortWithinPartitions("file_no", "line_no")
+    rows.select("file_no", F.col("line").alias("value")).observe(
+        seen, F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("value") + 1).alias("bytes")
+    ).write.partitionBy("file_no").option("maxRecordsPerFile", 0).option("compression", "none").text(work)
+    files.make_folder(spark, folder)
+    for number, name in named.items():
+        part = f"{work}/file_no={number}"
+        (written,) = (x for x in files.names_in(spark, part) if x.startswith("part-"))
+        files.move(spark, f"{part}/{written}", f"{folder}/{name}")
+    return {"files": len(named), "lines": int(seen.get["lines"]), "bytes": int(seen.get["bytes"] or 0)}
 
 
 def land_upload(
@@ -136,22 +82,21 @@ def land_upload(
     """Copy ``upload_folder``'s files into ``{raw_root}/insurance_<run time>/``.
 
     Fails with FileExistsError if that folder already exists; earlier snapshot
-    folders are never touched. Writes a ``_SUCCESS`` marker when every file is
-    written, logs the lines and bytes landed, and returns the copied lines with
+    folders are never touched. The folder appears complete, with a ``_SUCCESS``
+    marker. Logs the lines and bytes landed, and returns the copied lines with
     the totals.
     """
+    spark = lines.sparkSession
     target = raw_snapshot_folder(raw_root, run_time)
-    if folder_exists(storage_path(target, store_root)):
+    stored = storage_path(target, store_root)
+    if files.path_exists(spark, stored):
         raise FileExistsError(f"raw snapshot {target} already exists")
     copied = copied_lines(lines, upload_folder, target)
-    totals = write_text_files(copied, store_root).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes")
-    ).head()
-    filesystem, marker = _filesystem(storage_path(f"{target}/{domain.SUCCESS_MARKER}", store_root))
-    filesystem.create_dir(marker.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(marker):
-        pass
-    summary = {"target": target, "files": int(totals["files"]), "lines": int(totals["lines"] or 0),
-               "bytes": int(totals["bytes"] or 0)}
+    work = f"{stored.rsplit('/', 1)[0]}/_landing-{uuid.uuid4().hex}"
+    totals = write_text_files(copied, f"{work}/finished", f"{work}/written")
+    files.write_text(spark, f"{work}/finished/{domain.SUCCESS_MARKER}", "")
+    files.move(spark, f"{work}/finished", stored)
+    files.remove(spark, work)
+    summary = {"target": target, **totals}
     log.info("landed %(files)d files, %(lines)d lines, %(bytes)d bytes into %(target)s", summary)
     return copied, summary

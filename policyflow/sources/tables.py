@@ -1,11 +1,12 @@
 """Readers for the landing catalog: typed policy rows, raw lines and the listing.
 
-A landing catalog folder holds three Parquet tables:
+A landing catalog folder holds these Parquet tables:
 
 * ``policy_rows``  -- the typed reading of every landed snapshot CSV line
   (``source_file``, ``line_no`` and the seven value fields);
 * ``raw_lines``    -- the text of partner CSV uploads, one row per physical line;
-* ``landed_files`` -- the object store listing of both roots.
+* ``landed_files`` -- the object store listing of both roots;
+* ``claim_amounts`` -- claims paid on a policy row in the year so far.
 """
 
 from __future__ import annotations
@@ -36,3 +37,8 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The object store listing."""
     return read_table(spark, data_dir, "landed_files")
+
+
+def claim_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims paid for each landed policy row."""
+    return read_table(spark, data_dir, "claim_amounts")

@@ -1,12 +1,16 @@
-"""The star-schema warehouse: one Parquet table folder per table under a root.
+"""Warehouse tables under one root, replaced together or not at all.
 
-Tables are created empty when missing, so creation is safe to repeat. A load
-replaces a table's whole contents (it is not an upsert) and binds the incoming
-frame's columns to the table by name, casting to the declared types.
+Each load writes its tables to a folder of its own. A small manifest then names
+the folder of every table, and readers follow the newest manifest. So a load
+becomes visible in one step, and one that fails before leaves the earlier
+tables as they were. Earlier loads stay on disk for readers that are still
+using them; the storage's own retention rules may remove them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from policyflow import domain
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system of its scheme."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and is a file rather than a folder."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
+from policyflow.sources import files
 
 
 class Warehouse:
@@ -42,24 +31,41 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
+        self.manifests = f"{self.root}/manifests"
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _manifest_names(self) -> list[str]:
+        return sorted(name for name in files.names_in(self.spark, self.manifests) if name.endswith(".json"))
+
+    def tables(self) -> dict[str, str]:
+        """The folder below the root that holds each table now."""
+        names = self._manifest_names()
+        return json.loads(files.read_text(self.spark, f"{self.manifests}/{names[-1]}")) if names else {}
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return name in self.tables()
+
+    def new_load(self) -> str:
+        """A folder below the root for the tables of one load."""
+        return f"loads/{uuid.uuid4().hex}"
+
+    def publish(self, folders: Mapping[str, str]) -> None:
+        """Let readers find the named tables in these folders from now on."""
+        names = self._manifest_names()
+        number = int(names[-1].split(".")[0]) + 1 if names else 1
+        draft = f"{self.manifests}/draft-{uuid.uuid4().hex}"
+        files.write_text(self.spark, draft, json.dumps({**self.tables(), **folders}))
+        files.move(self.spark, draft, f"{self.manifests}/{number:010d}.json")
 
     def create_missing(self) -> list[str]:
         """Create every missing table, empty, with its declared schema."""
-        created = []
-        for name, schema in self.schemas.items():
-            if not self.exists(name):
-                self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(name))
-                created.append(name)
-        return created
+        present = self.tables()
+        missing = {name: schema for name, schema in self.schemas.items() if name not in present}
+        if missing:
+            self.overwrite_all({name: self.spark.createDataFrame([], schema) for name, schema in missing.items()})
+        return list(missing)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
+        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.root}/{self.tables()[name]}")
 
     def bind(self, name: str, df: DataFrame) -> DataFrame:
         """``df``'s columns in the table's order and types, matched by name."""
@@ -71,11 +77,12 @@ class Warehouse:
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace the table's contents with ``df`` (columns bound by name)."""
-        self.bind(name, df).write.mode("overwrite").parquet(self.path(name))
+        self.overwrite_all({name: df})
 
     def overwrite_all(self, frames: Mapping[str, DataFrame]) -> None:
-        """Replace several tables. Bind all first, so a frame that does not fit
-        fails before any table is touched."""
+        """Replace several tables in one step, once all of them are written."""
+        load = self.new_load()
         bound = {name: self.bind(name, df) for name, df in frames.items()}
         for name, df in bound.items():
-            df.write.mode("overwrite").parquet(self.path(name))
+            df.write.parquet(f"{self.root}/{load}/{name}")
+        self.publish({name: f"{load}/{name}" for name in frames})

@@ -18,6 +18,6 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the landing tables of ``folder`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in ("policy_rows", "raw_lines", "landed_files"):
+    for table in ("policy_rows", "raw_lines", "landed_files", "claim_amounts"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     return con

@@ -240,7 +240,7 @@ def test_expectations(spark):
     ratio = checks.expect_ratio_between(
         spark.createDataFrame([(10.0, 2.0), (1.0, 0.0), (None, 1.0), (100.0, 1.0)], "a double, b double"), "a", "b", 1.0, 10.0
     ).collect()[0]
-    assert (ratio.violations, ratio.undefined) == (1, 2)
+    assert tuple(ratio) == (4, 2, 1, False)
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])

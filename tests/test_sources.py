@@ -196,15 +196,6 @@ def test_latest_complete_snapshot_skips_unmarked_folder(spark):
     assert listing.latest_snapshot(entries, complete_only=True).endswith("insurance_20260101_060000")
 
 
-def test_store_paths_in_uri_form(scratch):
-    from pyarrow import fs
-
-    for form in (scratch, f"file:{scratch}", f"file://{scratch}", f"file:///{scratch.lstrip('/')}"):
-        filesystem, path = landing._filesystem(form)
-        assert isinstance(filesystem, fs.LocalFileSystem) and path == scratch
-    assert landing.folder_exists(f"file:{scratch}")
-
-
 def test_latest_snapshot_needs_a_candidate(spark):
     empty = spark.createDataFrame(
         [("s3a://landing-raw/insurance_20260101_060000/_SUCCESS", 0, datetime(2026, 1, 1))],
