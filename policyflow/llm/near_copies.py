@@ -12,7 +12,7 @@
    the others: by the share of equal registers first, and where that allows
    the similarity asked for, exactly, on their shingle sets. Members already joined need no
    further comparison. What is left meets more members in the next round,
-   twice as many each time, until no two members of a band from different
+   four times as many each time, until no two members of a band from different
    groups are uncompared.
 4. Linked representatives form groups.
 
@@ -41,7 +41,10 @@ BANDS = 20
 BAND_REGISTERS = 6
 REGISTERS = BANDS * BAND_REGISTERS
 HALF = REGISTERS // 2
+# Members of a band that are compared with the others in the first round, and how
+# many times as many each later round takes.
 FIRST_CENTRES = 2
+CENTRE_GROWTH = 4
 # Bits kept of each register, to count equal registers without the texts.
 PLANES = 4
 # Equal registers that a pair of similarity 0.8 has but once in a thousand cases
@@ -141,7 +144,10 @@ def similar(pairs: DataFrame, sets: DataFrame, at_least: float = SIMILARITY) ->
 
     pairs = stage(pairs, "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed
+    count = needed.count()
+    if not count:
+        return pairs
+    needed = F.broadcast(needed) if count <= BROADCAST_IDS else needed
     sets = sets.join(needed, "doc_id", "left_semi")
     one, other = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("a", "b"))
     return pairs.join(one, "a").join(other, "b").select("a", "b", "a_set", "b_set").mapInArrow(verify, "a long, b long")
@@ -190,7 +196,7 @@ def link_members(bands: DataFrame, sets: DataFrame) -> DataFrame:
         if not found.isEmpty():
             links = links.unionByName(found)
             groups = components(links)
-        done, centres = done + centres, centres * 2
+        done, centres = done + centres, centres * CENTRE_GROWTH
         # Bands whose uncompared members are all in one group are finished.
         left = open_members.where(F.col("rank") > done).join(groups, "doc_id", "left")
         kinds = left.groupBy("band").agg(
