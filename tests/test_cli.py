@@ -21,3 +21,9 @@ def test_transform_then_refused_load(spark, scratch, capsys):
     ])
     assert code == 1
     assert "not_null" in capsys.readouterr().out
+
+
+def test_day_loads_the_newest_upload(spark, scratch):
+    folders = [x for name in ("store", "processed", "warehouse") for x in (f"--{name}", f"{scratch}/{name}")]
+    times = ["--landing-time", "2026-03-12 06:00:00", "--transform-time", "2026-03-12 06:25:00", "--load-time", "2026-03-12 06:50:00"]
+    assert main(["day", "--landing", data_dir("sf0.001"), *folders, *times]) == 0

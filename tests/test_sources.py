@@ -174,7 +174,8 @@ def test_land_upload_copies_lines_and_refuses_rerun(spark, scratch):
     )
     assert summary["files"] == 2 and summary["lines"] == 4
     target = f"{scratch}/landing-raw/insurance_20260102_060000"
-    assert sorted(os.listdir(target)) == ["_SUCCESS", "a.csv", "b.csv"]
+    # A local file system keeps hidden checksums beside the files.
+    assert sorted(n for n in os.listdir(target) if not n.startswith(".")) == ["_SUCCESS", "a.csv", "b.csv"]
     back = csv_source.scan_lines(spark, [f"{target}/a.csv", f"{target}/b.csv"]).collect()
     assert sorted((os.path.basename(r.source_file), r.line_no, r.line) for r in back) == sorted(
         (r.target_file.rsplit("/", 1)[1], r.line_no, r.line) for r in copied.collect()
