@@ -12,7 +12,7 @@
    the others: by the share of equal registers first, and where that allows
    the similarity asked for, exactly, on their shingle sets. Members already joined need no
    further comparison. What is left meets more members in the next round,
-   four times as many each time, until no two members of a band from different
+   sixteen times as many each time, until no two members of a band from different
    groups are uncompared.
 4. Linked representatives form groups.
 
@@ -44,12 +44,14 @@ HALF = REGISTERS // 2
 # Members of a band that are compared with the others in the first round, and how
 # many times as many each later round takes.
 FIRST_CENTRES = 2
-CENTRE_GROWTH = 4
+CENTRE_GROWTH = 16
 # Bits kept of each register, to count equal registers without the texts.
 PLANES = 4
 # Equal registers that a pair of similarity 0.8 has but once in a thousand cases
 # fewer than: three standard deviations below the mean.
 MIN_EQUAL = 85
+# Shingles whose registers are filled at once.
+PORTION = 50_000
 # Ids up to which a list goes to every task.
 BROADCAST_IDS = 2_000_000
 
@@ -60,29 +62,42 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(window_hashes(words, tuple(range(min(SHINGLE, max(1, len(words)))))), return_counts=True)
 
 
-def registers(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The shingle that arrives first at each register."""
-    first = np.full(REGISTERS, np.inf)
-    winner = np.zeros(REGISTERS, np.uint64)
-    now, start = np.zeros(len(found)), 0
+def registers(found: np.ndarray, weights: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """The shingle that arrives first at each register, one row for each text.
+
+    ``owner`` has the text of each shingle, as a number below ``texts``.
+    """
+    first = np.full(texts * REGISTERS, np.inf)
+    winner = np.zeros(texts * REGISTERS, np.uint64)
+    now, start, count = np.zeros(len(found)), 0, 1
     while len(found):
-        # Several arrivals at once for texts of few shingles.
-        count = 1 + 2 * REGISTERS // len(found)
         numbers = np.arange(start + 1, start + count + 1, dtype=np.uint64) * np.uint64(MIX)
         random = scramble(found[:, None] + numbers)
         gaps = -np.log((random >> np.uint64(11)).astype(float) * 2.0**-53 + 2.0**-54) / weights[:, None]
         times = now[:, None] + np.cumsum(gaps, axis=1)
-        places = (scramble(random) % np.uint64(REGISTERS)).astype(np.int64).ravel()
-        order = np.argsort(-times.ravel(), kind="stable")  # the earliest is written last
-        best, who = np.full(REGISTERS, np.inf), np.zeros(REGISTERS, np.uint64)
-        best[places[order]] = times.ravel()[order]
-        who[places[order]] = np.repeat(found, count)[order]
-        earlier = best < first
-        first[earlier], winner[earlier] = best[earlier], who[earlier]
-        now, start = times[:, -1], start + count
-        going = now < first.max()
-        found, weights, now = found[going], weights[going], now[going]
-    return winner
+        places = owner[:, None] * REGISTERS + (scramble(random) % np.uint64(REGISTERS)).astype(np.int64)
+        np.minimum.at(first, places.ravel(), times.ravel())
+        row, column = np.nonzero(times == first[places])
+        winner[places[row, column]] = found[row]
+        last = first.reshape(texts, REGISTERS).max(axis=1)
+        going = times[:, -1] < last[owner]
+        found, weights, owner, now = found[going], weights[going], owner[going], times[going, -1]
+        # The shingles of short texts need many arrivals, so each step takes twice as many.
+        start, count = start + count, count * 2
+    return winner.reshape(texts, REGISTERS)
+
+
+def portions(texts: pa.Array) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """The shingles of consecutive texts, about PORTION shingles at a time."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(shingles(text.as_py()))
+        size += len(portion[-1][0])
+        if size >= PORTION or len(portion) >= PORTION // REGISTERS:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -96,16 +111,17 @@ def sketches(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets, sizes, bands, planes = [], [], [], []
-            for text in batch.column("text"):
-                found, counts = shingles(text.as_py())
+            for portion in portions(batch.column("text")):
+                lengths = [len(found) for found, _ in portion]
                 # 32 bits tell the shingles of two texts apart.
-                sets.append((found >> np.uint64(32)).astype(np.uint32).tobytes())
-                sizes.append(len(found))
-                first = registers(found, counts)
-                keys = scramble((first.reshape(BANDS, -1) * factors).sum(1) + np.arange(BANDS, dtype=np.uint64))
-                bands.append(keys.view(np.int64) if len(found) else [])
-                bits = first.reshape(-1, 1, HALF) >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
-                planes.append((bits << np.arange(HALF, dtype=np.uint64)).sum(2).ravel().view(np.int64))
+                sets += [(found >> np.uint64(32)).astype(np.uint32).tobytes() for found, _ in portion]
+                sizes += lengths
+                found, weights = (np.concatenate(parts) for parts in zip(*portion, strict=True))
+                first = registers(found, weights, np.repeat(np.arange(len(portion)), lengths), len(portion))
+                keys = (first.reshape(-1, BANDS, BAND_REGISTERS) * factors).sum(2) + np.arange(BANDS, dtype=np.uint64)
+                bands += [row if size else [] for row, size in zip(scramble(keys).view(np.int64), lengths, strict=True)]
+                bits = first.reshape(-1, 2, 1, HALF) >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
+                planes += list((bits << np.arange(HALF, dtype=np.uint64)).sum(3).reshape(len(portion), -1).view(np.int64))
             numbers = pa.list_(pa.int64())
             columns = [pa.array(sets, pa.binary()), pa.array(sizes, pa.int32()), pa.array(bands, numbers), pa.array(planes, numbers)]
             yield pa.RecordBatch.from_arrays(

@@ -37,7 +37,8 @@ def test_registers_estimate_similarity():
     for _ in range(60):
         pool = draw.integers(0, 2**63, 100).astype(np.uint64)
         one, other = np.sort(pool[:90]), np.sort(pool[10:])  # 80 of 100 shared
-        agree += (registers(one, np.ones(90)) == registers(other, np.ones(90))).mean()
+        first = registers(np.concatenate([one, other]), np.ones(180), np.repeat([0, 1], 90), 2)
+        agree += (first[0] == first[1]).mean()
     assert abs(agree / 60 - 0.8) < 0.02
 
 
