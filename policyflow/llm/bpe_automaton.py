@@ -44,6 +44,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 START = -1
 # Bytes up to which words are encoded together; a character has four at most.
 SHORT = 128
+# Short words that are encoded together, of about equal length: under 40 MB.
+TOGETHER = 20_000
 STATE_SHIFT = 20
 ROWS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -228,10 +230,11 @@ class TokenAutomaton:
         """The ids of each text, as little-endian 32-bit integers."""
         split = [self._split(text) for text in texts]
         words = {word for row in split for word in row if isinstance(word, str)}
-        short = [word for word in words if len(word) <= SHORT // 4]
+        short = sorted((word for word in words if len(word) <= SHORT // 4), key=len)
         ids: dict[str | int, bytes] = {i: np.array([i], "<u4").tobytes() for i in self.special.values()}
-        if short:
-            ids |= zip(short, self.encode_short_words([word.encode() for word in short]), strict=True)
+        for start in range(0, len(short), TOGETHER):
+            some = short[start : start + TOGETHER]
+            ids |= zip(some, self.encode_short_words([word.encode() for word in some]), strict=True)
         ids |= {word: self.encode_long_word(word.encode()) for word in words if len(word) > SHORT // 4}
         return [b"".join([ids[word] for word in row]) for row in split]
 

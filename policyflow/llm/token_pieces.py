@@ -17,7 +17,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pieces remembered by one worker: about 60 MB.
 REMEMBERED = 250_000
 # Characters of text that are looked up together.
-GROUP = 4_000_000
+GROUP = 1_000_000
 # Characters of a stretch that is encoded in one call.
 STRETCH = 1 << 16
 SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -50,7 +50,7 @@ class PieceEncoder(dict):
         self.encode = encode
 
     def text_ids(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """The ids of each text, in order, a few megabytes of text at a time."""
+        """The ids of each text, in order, about a megabyte of text at a time."""
         group, size = [], 0
         for text in texts:
             group.append(text)
