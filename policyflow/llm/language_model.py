@@ -1,22 +1,21 @@
 """Text probability by a hierarchical Pitman-Yor language model.
 
-Each frequent word has a restaurant for the words that follow it; all other
-words share one. Their parent is one restaurant for words in any place, whose
-parent gives every known word and one unknown word the same chance. Customers
-are the words of the training texts. Gibbs sweeps seat them again and again:
+Each word has a restaurant for the words that follow it. Their parent is one
+restaurant for words in any place, whose parent gives every known word and one
+unknown word the same chance. Customers are the words of the training texts:
 a customer joins a table of its word or opens one, and every table is a
-customer of the parent. The predictive probabilities of several sweeps are
-averaged.
+customer of the parent. Sweeps seat all customers again and again, each given
+the table counts of the sweep before; the predictive probabilities of several
+sweeps are averaged.
 
-A word's seats in all restaurants depend on other words through the
-restaurants' totals only. So the counts are grouped by word, each sweep is one
-pass over them that is given the totals of the sweep before, and just these
-few totals are collected. The corpus counts are complete and stay distributed.
+A cell is a word in the restaurant of the word before it. A lone customer
+always has a table of its own, so the sweeps pass over the cells with two or
+more customers only. Cells and restaurants are tables that grow with the
+corpus, joined by word; nothing of that size is collected.
 
-The most frequent words make up most of every text. Their probabilities form
-a table of fixed size that goes to every task; the occurrences of all other
-words are joined with the model by word, and none of these words is frequent
-enough to burden a task.
+The most frequent words, and the most frequent cells, make up much of every
+text and would burden single tasks. Their values go to every task as tables of
+fixed size; all others are joined, with the same result.
 
 Odd rows: a null or empty text is its end mark alone; repeated rows count and
 score as often; without training texts every word is unknown; an empty table
@@ -26,7 +25,6 @@ gives no rows. Other columns are not read.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +33,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyflow.llm.tables import bucket_of_id, table, text_or_empty
-from policyflow.llm.word_hashes import Remembered
+from policyflow.llm.word_hashes import MIX, Remembered, scramble
 from policyflow.session import stage
 
 HELD_OUT_FOLDS = 10
-CONTEXTS = 255  # words with a restaurant of their own
-FREQUENT = 16_384  # words whose probabilities go to every task
+# Words and cells whose values go to every task.
+FREQUENT_WORDS = 1 << 17
+FREQUENT_CELLS = 1 << 20
 DISCOUNT = 0.75
 STRENGTH = 1.0
 BURN_IN = 2
@@ -64,84 +63,60 @@ def text_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.int64), *keys]), np.array(sizes, np.int64)
 
 
+def text_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The cell of each word as one hash, the word, the word before it, and the
+    number of words of each text."""
+    words, sizes = text_keys(texts)
+    before = np.concatenate([words[-1:], words[:-1]])  # a text begins after an end
+    cells = scramble(before.view(np.uint64) * np.uint64(MIX) + words.view(np.uint64)).view(np.int64)
+    return cells, words, before, sizes
+
+
 def in_training() -> Column:
     return bucket_of_id(HELD_OUT_FOLDS) != 0
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) over all training texts."""
+def cell_counts(docs: DataFrame) -> DataFrame:
+    """(context, word, n): how often each word follows ``context`` in training
+    texts; cells that only other texts have count 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, n = np.unique(text_keys(batch.column(0))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
-
-    texts = docs.where(in_training()).select(text_or_empty().alias("text"))
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Lexicon:
-    """The most frequent words in ascending hash order, each one's context number
-    (CONTEXTS for words without a restaurant), and the training totals."""
-
-    words: np.ndarray
-    context: np.ndarray
-    tokens: int
-    known: int
-
-    def places(self, keys: np.ndarray) -> np.ndarray:
-        """Each word's place among the frequent ones, or -1."""
-        if not len(self.words):
-            return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
-        return np.where(self.words[at] == keys, at, -1)
-
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All words of the texts, their places, the context each stands in, and
-        the number of words of each text."""
-        keys, sizes = text_keys(texts)
-        places = self.places(keys)
-        own = np.where(places >= 0, self.context[places] if len(self.words) else 0, CONTEXTS)
-        return keys, places, np.concatenate([own[-1:], own[:-1]]), sizes  # a text begins after an end
-
-
-def lexicon(counts: DataFrame) -> Lexicon:
-    totals = counts.agg(F.sum("n").alias("tokens"), F.count("n").alias("known")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    words = np.array([r.word for r in top], np.int64)
-    order = np.argsort(words)
-    context = np.minimum(np.arange(len(words)), CONTEXTS)
-    return Lexicon(words[order], context[order], totals.tokens or 0, totals.known)
-
-
-def occurrences(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """(word, context, doc_id, train, n): one row for each occurrence of a word
-    that is not frequent; training counts without doc_id of those that are."""
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-    names = ["word", "context", "doc_id", "train", "n"]
+            cells, words, before, sizes = text_cells(batch.column(1))
+            train = np.repeat(batch.column(0).to_numpy(zero_copy_only=False).astype(bool), sizes)
+            _, first, cell = np.unique(cells, return_index=True, return_inverse=True)
+            n = np.bincount(cell, train, len(first)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(before[first]), pa.array(words[first]), pa.array(n)], ["context", "word", "n"])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = shared.value
-        frequent = np.zeros((len(lexicon.words), CONTEXTS + 1), np.int64)
-        for batch in batches:
-            keys, places, context, sizes = lexicon.read(batch.column(2))
-            ids = np.repeat(batch.column(0).to_numpy(), sizes)
-            train = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), sizes)
-            counted = train & (places >= 0)
-            cells = places[counted] * (CONTEXTS + 1) + context[counted]
-            frequent += np.bincount(cells, minlength=frequent.size).reshape(frequent.shape)
-            rare = places < 0
-            columns = [keys[rare], context[rare].astype(np.int16), ids[rare], train[rare], np.ones(rare.sum(), np.int64)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names)
-        place, context = np.nonzero(frequent)
-        columns = [pa.array(lexicon.words[place]), pa.array(context.astype(np.int16)), pa.nulls(len(place), pa.int64())]
-        yield pa.RecordBatch.from_arrays(
-            [*columns, pa.array(np.ones(len(place), bool)), pa.array(frequent[place, context])], names
-        )
+    texts = docs.select(in_training().alias("train"), text_or_empty().alias("text"))
+    return texts.mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+
+
+def by_word(cells: DataFrame, **sums: tuple[Column, Column]) -> DataFrame:
+    """Sums over the cells of each word: of the first column where it is the cell's
+    word, and of the second where it is the context."""
+    sides = [F.struct(F.col(key).alias("word"), *[c[i].cast("long").alias(k) for k, c in sums.items()]) for i, key in enumerate(("word", "context"))]
+    return cells.select(F.inline(F.array(*sides))).groupBy("word").agg(*[F.sum(k).alias(k) for k in sums])
 
-    texts = docs.select(F.col("doc_id").cast("long"), in_training().alias("train"), text_or_empty().alias("text"))
-    return texts.mapInArrow(read, "word long, context short, doc_id long, train boolean, n long")
+
+def frequent_from(counts: DataFrame, most: int) -> int:
+    """The lowest ``n`` from which on there are at most ``most`` rows."""
+    rows, lowest = 0, 1 << 62
+    for r in counts.where("n > 0").groupBy("n").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("n")).toLocalIterator():
+        rows += r.rows
+        if rows > most:
+            break
+        lowest = r.n
+    return lowest
+
+
+def look_up(cells: DataFrame, key: str, words: DataFrame, frequent: int) -> DataFrame:
+    """Join the cells with the words by ``key``. Words that occur ``frequent`` times
+    or more go to every task, so no task gets all cells of such a word."""
+    words = words.withColumnRenamed("word", key)
+    top = F.broadcast(words.where(F.col(f"{key}_n") >= frequent))
+    rest = cells.join(F.broadcast(top.select(key)), key, "left_anti").join(words.where(F.col(f"{key}_n") < frequent), key)
+    return cells.join(top, key).unionByName(rest)
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, draw: np.random.Generator) -> np.ndarray:
@@ -162,182 +137,149 @@ def seat(customers: np.ndarray, opening: np.ndarray, draw: np.random.Generator)
     return tables
 
 
-@dataclass
-class Totals:
-    """What one sweep needs of the sweep before: tables in each restaurant, and
-    customers and tables of the parent."""
-
-    tables: np.ndarray
-    parent_customers: float
-    parent_tables: float
-
-
-class Sweeps:
-    """Seats words through as many sweeps as there are totals for."""
-
-    def __init__(self, customers: np.ndarray, known: int, totals: list[Totals]):
-        self.customers, self.known, self.totals = customers, known, totals
-
-    def parent(self, customers: np.ndarray | float, tables: np.ndarray | float, t: Totals) -> np.ndarray | float:
-        """Probability of words in any place."""
-        fresh = (STRENGTH + DISCOUNT * t.parent_tables) / (self.known + 1)
-        return (customers - DISCOUNT * tables + fresh) / (STRENGTH + t.parent_customers)
-
-    def backing(self, t: Totals) -> np.ndarray:
-        """For each restaurant, the share that is left to the parent."""
-        return (STRENGTH + DISCOUNT * t.tables) / (STRENGTH + self.customers)
-
-    def run(self, row: np.ndarray, context: np.ndarray, counts: np.ndarray, rows: int, seed: int) -> Iterator[tuple]:
-        """For each sweep: tables by cell, and parent customers and tables by word.
-
-        A cell is a word (``row``) in a ``context``. The same seed gives the same
-        seats, so later sweeps can be added without keeping the earlier ones.
-        """
-        draw = np.random.default_rng(seed)
-        chance = np.bincount(row, counts, rows) / max(1, self.customers.sum())
-        for t in self.totals:
-            tables = seat(counts, (STRENGTH + DISCOUNT * t.tables[context]) * chance[row], draw)
-            above = np.bincount(row, tables, rows)
-            fresh = (STRENGTH + DISCOUNT * t.parent_tables) / (self.known + 1)
-            parents = seat(above.astype(np.int64), np.full(rows, fresh), draw)
-            yield tables, above, parents
-            chance = self.parent(above, parents, t)
-
-
-def cells_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, int, int]:
-    """Row, context and count of each cell of a batch, its rows, and its seed."""
-    sizes = np.array([len(x) for x in batch.column("contexts")], np.int64)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    context = batch.column("contexts").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    counts = batch.column("counts").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    return row, context, counts, len(sizes), int(batch.column("word")[0].as_py()) if len(sizes) else 0
-
-
-def gibbs(words: DataFrame, customers: np.ndarray, known: int) -> list[Totals]:
-    """The totals after each sweep, one pass over all words for each."""
-    start = Totals(customers / 2, customers.sum() / 2, float(known))
-    history = [start]
-    for _ in range(BURN_IN + KEPT_SWEEPS - 1):
-        shared = words.sparkSession.sparkContext.broadcast(Sweeps(customers, known, list(history)))
-
-        def sweep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(CONTEXTS + 3)
-            for batch in batches:
-                row, context, counts, rows, seed = cells_of(batch)
-                if rows:
-                    *_, (tables, above, parents) = shared.value.run(row, context, counts, rows, seed)
-                    sums += [*np.bincount(context, tables, CONTEXTS + 1), above.sum(), parents.sum()]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["i", "x"])
-
-        sums = np.zeros(CONTEXTS + 3)
-        for r in words.mapInArrow(sweep, "i long, x double").groupBy("i").agg(F.sum("x").alias("x")).collect():
-            sums[r.i] = r.x
-        history.append(Totals(sums[:-2], sums[-2], sums[-1]))
-    return history
-
-
-def predictions(words: DataFrame, sweeps: Sweeps) -> DataFrame:
-    """(word, n, contexts, chances, parents): averaged probabilities of each word
-    in the contexts it was seen in, and its parent probability in each kept sweep."""
-    shared = words.sparkSession.sparkContext.broadcast(sweeps)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+def seated(rows: DataFrame, customers: str, opening: Column, tables: str) -> DataFrame:
+    """The rows with one more column: the tables that each row's customers take."""
+    names = rows.columns
+    rows = rows.withColumn("_opening", opening.cast("double"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, context, counts, rows, seed = cells_of(batch)
-            if not rows:
-                continue
-            chance, parents = np.zeros(len(row)), []
-            for t, (tables, above, own) in list(zip(model.totals, model.run(row, context, counts, rows, seed), strict=True))[BURN_IN:]:
-                parents.append(model.parent(above, own, t))
-                seats = np.maximum(counts - DISCOUNT * tables, 0) / (STRENGTH + model.customers[context])
-                chance += (seats + model.backing(t)[context] * parents[-1][row]) / KEPT_SWEEPS
-            offsets = batch.column("contexts").offsets
-            offsets = pa.array(offsets.to_numpy() - offsets[0].as_py(), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("word"),
-                    pa.array(np.bincount(row, counts, rows).astype(np.int64)),
-                    pa.ListArray.from_arrays(offsets, pa.array(context.astype(np.int16))),
-                    pa.ListArray.from_arrays(offsets, pa.array(chance)),
-                    pa.array(list(np.array(parents).T), pa.list_(pa.float64())),
-                ],
-                ["word", "n", "contexts", "chances", "parents"],
-            )
-
-    return words.mapInArrow(
-        predict, "word long, n long, contexts array<short>, chances array<double>, parents array<double>"
+            if batch.num_rows:
+                draw = np.random.default_rng(abs(batch.column(0)[0].as_py()))
+                found = seat(batch.column(customers).to_numpy(), batch.column("_opening").to_numpy(), draw)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found.astype(np.int64))], [*names, tables])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    return rows.mapInArrow(run, f"{kinds}, {tables} long")
+
+
+def learn(cells: DataFrame, words: DataFrame, tokens: int, known: int, frequent: int) -> tuple[DataFrame, DataFrame]:
+    """The repeated cells with their ``tables`` in each kept sweep, and all words
+    with ``tables`` of their restaurants and their ``chances`` in any place.
+
+    ``words`` has (word, n, above, below): its count, and the lone customers of
+    the word and those of its restaurant.
+    """
+    repeated = cells.where("n > 1").withColumn("tables", F.array().cast("array<long>"))
+    # A word that occurs once has one table everywhere, so only others are seated.
+    once = words.where("n = 1").count()
+    state = words.where("n > 1").withColumns({"tables": F.array().cast("array<long>"), "chances": F.array().cast("array<double>")})
+    now_tables, now_chance = F.col("n") / 2, F.col("n") / F.lit(float(max(1, tokens)))
+    parent_tables = float(known)
+    lone: list[tuple[float, float]] = []
+    for sweep in range(BURN_IN + KEPT_SWEEPS):
+        contexts = state.select("word", F.col("n").alias("context_n"), (STRENGTH + DISCOUNT * now_tables).alias("weight"))
+        chances = state.select("word", F.col("n").alias("word_n"), now_chance.alias("chance"))
+        found = look_up(look_up(repeated, "context", contexts, frequent), "word", chances, frequent)
+        found = found.select("context", "word", "n", "tables", (F.col("weight") * F.col("chance")).alias("opening"))
+        found = seated(found, "n", F.col("opening"), "now").drop("opening")
+        keep = sweep >= BURN_IN
+        found = stage(found.withColumn("tables", F.concat("tables", F.array("now")) if keep else F.col("tables")), "seated-cells")
+        sums = by_word(found, more_above=(F.col("now"), F.lit(0)), more_below=(F.lit(0), F.col("now")))
+        repeated = found.drop("now")
+
+        state = state.select("word", "n", "above", "below", "tables", "chances").join(sums, "word", "left").select(
+            "word", "n", "above", "below", "tables", "chances",
+            (F.col("above") + F.coalesce("more_above", F.lit(0))).alias("customers"),
+            (F.col("below") + F.coalesce("more_below", F.lit(0))).alias("own"),
+        )
+        state = stage(seated(state, "customers", F.lit((STRENGTH + DISCOUNT * parent_tables) / (known + 1)), "parents"), "seated-words")
+        total = state.agg(F.sum("customers").alias("customers"), F.sum("parents").alias("parents")).first()
+        parent_tables = float((total.parents or 0) + once)
+        fresh, all_customers = (STRENGTH + DISCOUNT * parent_tables) / (known + 1), STRENGTH + (total.customers or 0) + once
+        now_tables = F.col("own")
+        now_chance = (F.col("customers") - DISCOUNT * F.col("parents") + fresh) / all_customers
+        if keep:
+            lone.append((fresh / all_customers, (1 - DISCOUNT + fresh) / all_customers))
+            state = state.withColumns({"tables": F.concat("tables", F.array("own")), "chances": F.concat("chances", F.array(now_chance))})
+    unknown, single = (F.array(*map(F.lit, x)) for x in zip(*lone, strict=True))
+    rare = words.where("n < 2").select(
+        "word", "n", F.array_repeat("n", KEPT_SWEEPS).alias("tables"), F.when(F.col("n") == 1, single).otherwise(unknown).alias("chances")
+    )
+    return repeated, state.select("word", "n", "tables", "chances").unionByName(rare)
+
+
+def cell_scores(cells: DataFrame, repeated: DataFrame, words: DataFrame, tokens: int, known: int, frequent: int) -> DataFrame:
+    """(cell, n, known, base, score): log10 probabilities of each cell's word, by
+    its plain frequency and by the model averaged over the kept sweeps."""
+    rows = cells.where("n < 2").withColumn("tables", F.array_repeat("n", KEPT_SWEEPS)).unionByName(repeated)
+    contexts = words.select("word", F.col("n").alias("context_n"), F.col("tables").alias("all_tables"))
+    rows = look_up(rows, "context", contexts, frequent)
+    rows = look_up(rows, "word", words.select("word", F.col("n").alias("word_n"), "chances"), frequent)
+    sweeps = [
+        F.col("n") - DISCOUNT * F.get("tables", F.lit(k)) + (STRENGTH + DISCOUNT * F.get("all_tables", F.lit(k))) * F.get("chances", F.lit(k))
+        for k in range(KEPT_SWEEPS)
+    ]
+    chance = sum(sweeps[1:], sweeps[0]) / KEPT_SWEEPS / (STRENGTH + F.col("context_n"))
+    rows = rows.select(
+        "context",
+        "word",
+        "n",
+        (F.col("word_n") > 0).cast("long").alias("known"),
+        F.log10((F.col("word_n") + SMOOTHING) / (tokens + SMOOTHING * (known + 1))).alias("base"),
+        F.log10(chance).alias("score"),
     )
 
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, words = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            cells = scramble(before * np.uint64(MIX) + words).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), *batch.columns[2:]], ["cell", *batch.schema.names[2:]])
+
+    return rows.mapInArrow(name, "cell long, n long, known long, base double, score double")
+
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per document with the log10 probability that the model gives its
     text (``score``) and the one by plain word frequencies (``base_score``)."""
-    spark = docs.sparkSession
-    lex = lexicon(stage(word_counts(docs), "word-counts"))
-    seen = stage(occurrences(docs, lex), "word-occurrences")
-    cells = seen.where("train").groupBy("word", "context").agg(F.sum("n").alias("n"))
-    gathered = F.sort_array(F.collect_list(F.struct("context", "n")))
-    words = cells.groupBy("word").agg(gathered.alias("c")).select("word", F.col("c.context").alias("contexts"), F.col("c.n").alias("counts"))
-    words = stage(words, "word-contexts")
-    customers = np.zeros(CONTEXTS + 1)
-    for r in words.select(F.explode(F.arrays_zip("contexts", "counts")).alias("c")).groupBy("c.contexts").agg(F.sum("c.counts").alias("n")).collect():
-        customers[r.contexts] = r.n
-    sweeps = Sweeps(customers, lex.known, gibbs(words, customers, lex.known))
-    model = stage(predictions(words, sweeps), "word-chances")
-
-    kept = sweeps.totals[BURN_IN:]
-    backing = np.array([sweeps.backing(t) for t in kept])
-    unknown = np.array([sweeps.parent(0.0, 0.0, t) for t in kept])
-
-    # The frequent words' table: at most FREQUENT rows.
-    chances = np.tile((backing * unknown[:, None]).mean(0), (len(lex.words), 1))
-    counts = np.zeros(len(lex.words), np.int64)
-    frequent = spark.createDataFrame([(int(w),) for w in lex.words], "word long")
-    for r in model.join(F.broadcast(frequent), "word", "left_semi").toLocalIterator():
-        at = int(np.searchsorted(lex.words, r.word))
-        chances[at] = np.array(r.parents) @ backing / KEPT_SWEEPS
-        chances[at, r.contexts] = r.chances
-        counts[at] = r.n
-    floor = lex.tokens + SMOOTHING * (lex.known + 1)
-    tables = spark.sparkContext.broadcast((lex, np.log10(chances).astype(np.float32), np.log10((counts + SMOOTHING) / floor)))
-
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, chance, plain = tables.value
+    cells = stage(cell_counts(docs), "word-cells")
+    alone = F.col("n") == 1
+    words = stage(by_word(cells, n=(F.col("n"), F.lit(0)), above=(alone, F.lit(0)), below=(F.lit(0), alone)), "words")
+    totals = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("known")).first()
+    tokens, known = totals.tokens or 0, totals.known
+    frequent = frequent_from(words, FREQUENT_WORDS)
+    repeated, model = learn(cells, words, tokens, known, frequent)
+    scores = stage(cell_scores(cells, repeated, model, tokens, known, frequent), "cell-scores")
+
+    common = frequent_from(cells, FREQUENT_CELLS)
+    top = scores.where(F.col("n") >= common).select("cell", F.col("base").cast("float"), F.col("score").cast("float")).toArrow().sort_by("cell")
+    shared = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in top.columns])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each text the sums over its frequent cells, and a row for each other cell."""
+        keys, *values = shared.value
         for batch in batches:
-            keys, places, context, sizes = lexicon.read(batch.column(1))
-            found, text = places >= 0, np.repeat(np.arange(len(sizes)), sizes)
-            at, of = places[found], text[found]
-            sums = [np.bincount(of, x, len(sizes)) for x in (None, plain[at], chance[at, context[found]])]
-            columns = [pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_tokens", "n_known", "base", "score"])
-
-    parts = "doc_id long, n_tokens long, n_known long, base double, score double"
-    common = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(score_frequent, parts)
-
-    place = F.array_position("contexts", F.col("context")).cast("int")
-    shares = F.array(*[F.array(*map(F.lit, map(float, b))) for b in backing])
-    parents = F.coalesce("parents", F.array(*map(F.lit, map(float, unknown))))
-    unseen = sum((F.get(parents, F.lit(k)) * F.get(F.get(shares, F.lit(k)), F.col("context")) for k in range(KEPT_SWEEPS)), F.lit(0.0))
-    chance = F.when(place > 0, F.get("chances", place - 1)).otherwise(unseen / KEPT_SWEEPS)
-    n = F.coalesce(F.col("n"), F.lit(0))
-    rare = (
-        seen.where("doc_id is not null").select("doc_id", "word", "context").join(model, "word", "left")
-    ).select(
-        "doc_id",
-        F.lit(0).cast("long").alias("n_tokens"),
-        (n > 0).cast("long").alias("n_known"),
-        F.log10((n + F.lit(SMOOTHING)) / F.lit(float(floor))).alias("base"),
-        F.log10(chance).alias("score"),
+            found, _, _, sizes = text_cells(batch.column(1))
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.minimum(np.searchsorted(keys, found), max(0, len(keys) - 1))
+            hit = keys[at] == found if len(keys) else np.zeros(len(found), bool)
+            sums = [np.bincount(text[hit], x, len(sizes)) for x in (None, *(v[at[hit]] for v in values))]
+            ids, rest = batch.column(0), int((~hit).sum())
+            # The sums need no cell; numbers spread their rows over the tasks of the join.
+            spread = scramble(np.arange(len(sizes), dtype=np.uint64)).view(np.int64)
+            columns = [
+                pa.concat_arrays([ids, ids.take(pa.array(text[~hit]))]),
+                pa.array(np.concatenate([spread, found[~hit]])),
+                *(pa.concat_arrays([pa.array(x), pa.nulls(rest, pa.array(x).type)]) for x in (sizes, sums[0].astype(np.int64), *sums[1:])),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "cell", "n_tokens", "n_known", "base", "score"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    rows = texts.mapInArrow(read, "doc_id long, cell long, n_tokens long, n_known long, base double, score double")
+    others = scores.where(F.col("n") < common).select("cell", *[F.col(c).alias(f"cell_{c}") for c in ("known", "base", "score")])
+    sums = rows.join(others, "cell", "left").groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.coalesce("n_known", "cell_known")).alias("n_known"),
+        F.sum(F.coalesce("base", "cell_base")).alias("base_score"),
+        F.sum(F.coalesce("score", "cell_score")).alias("score"),
     )
-    sums = common.unionByName(rare).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
     return sums.select(
         "doc_id",
         (~in_training()).alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(lex.tokens).cast("long").alias("train_tokens"),
-        F.col("base").alias("base_score"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        "base_score",
         "score",
     )
 

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from policyflow.llm.language_model import DISCOUNT, STRENGTH, Sweeps, Totals, document_scores, score_documents
+from policyflow.llm.language_model import cell_scores, document_scores, learn, score_documents
 
 
 def test_counts_match_and_held_out_texts_score_better(spark):
@@ -36,21 +36,29 @@ def test_counts_match_and_held_out_texts_score_better(spark):
     assert mean[0] > mean[1]
 
 
-def test_chances_sum_to_one():
+def test_chances_sum_to_one(spark):
     """In each restaurant the known words and one unknown word share all probability."""
-    counts = np.array([[5, 1, 0, 2], [1, 1, 1, 40], [0, 3, 0, 0]])  # words by context
-    row, context = np.nonzero(counts)
-    customers = counts.sum(0).astype(float)
-    totals = Totals(customers / 2, customers.sum() / 2, 3.0)
-    for _ in range(3):  # the totals that a sweep is given become its own
-        *_, (tables, above, parents) = Sweeps(customers, 3, [totals]).run(row, context, counts[row, context], 3, 1)
-        totals = Totals(np.bincount(context, tables, 4), above.sum(), parents.sum())
-        model = Sweeps(customers, 3, [totals])
-        seats = counts.astype(float)
-        seats[row, context] -= DISCOUNT * tables
-        words = model.parent(above, parents, totals)
-        chances = seats / (STRENGTH + customers) + model.backing(totals) * words[:, None]
-        assert chances.sum(0) + model.backing(totals) * model.parent(0.0, 0.0, totals) == pytest.approx(np.ones(4))
+    # Words by context; a word is followed as often as it occurs.
+    counts = np.array([[5, 1, 0, 2, 0], [1, 1, 40, 1, 0], [0, 40, 0, 3, 0], [2, 1, 3, 0, 0], [0, 0, 0, 0, 0]])
+    cells = spark.createDataFrame([(c, w, int(counts[w, c])) for c in range(5) for w in range(5)], "context long, word long, n long")
+    lone = (counts == 1).sum(0)
+    words = [(w, int(counts[w].sum()), int(lone[w]), int(lone[w])) for w in range(5)]
+    words = spark.createDataFrame(words, "word long, n long, above long, below long")
+    tokens = int(counts.sum())
+    for frequent in (1, 10, 1000):  # all words, some or none go to every task
+        repeated, model = learn(cells, words, tokens, 4, frequent)
+        scores = cell_scores(cells, repeated, model, tokens, 4, frequent).collect()
+        assert len(scores) == 25
+        # Five contexts, the last of them one that was never seen.
+        assert sum(10**r.score for r in scores) == pytest.approx(5)
+
+
+def test_every_word_has_its_own_followers(spark):
+    """However many words there are, each one's usual follower is likely after it."""
+    rows = [(i, f"first{i % 600} second{i % 600}") for i in range(12_000)]
+    got = score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # One of 600 beginnings, some of them rarer in training, then two words that are all but certain.
+    assert len(got) == 12_000 and np.mean([r.score for r in got]) > -math.log10(600) - 0.5
 
 
 def test_null_and_repeated_texts(spark):
