@@ -61,9 +61,10 @@ def repeat_step(data: np.ndarray) -> int:
     return int(10 * (1 - len(np.unique(chosen)) / len(chosen))) if len(chosen) else 0
 
 
-def fit_hinge(rows: list[np.ndarray], signs: np.ndarray, scale: np.ndarray, cost: float = 1.0, rounds: int = 12) -> np.ndarray:
+def fit_hinge(rows: list[np.ndarray], signs: np.ndarray, scale: np.ndarray, costs: np.ndarray, rounds: int = 12) -> np.ndarray:
     """Weights of a linear hinge-loss model over scaled unit-length indicator
-    rows, by dual coordinate descent; the last weight is the bias."""
+    rows, by dual coordinate descent; the last weight is the bias. ``costs``
+    says how much each row's loss counts."""
     weights = np.zeros(len(scale) + 1)
     dual = np.zeros(len(rows))
     values = [scale[r] / max(1e-9, np.linalg.norm(scale[r])) for r in rows]
@@ -72,7 +73,7 @@ def fit_hinge(rows: list[np.ndarray], signs: np.ndarray, scale: np.ndarray, cost
     for _ in range(rounds):
         for i in draw.permutation(len(rows)):
             margin = signs[i] * (weights[rows[i]] @ values[i] + weights[-1])
-            new = min(max(dual[i] + (1 - margin) / squares[i], 0), cost)
+            new = min(max(dual[i] + (1 - margin) / squares[i], 0), costs[i])
             if new != dual[i]:
                 step = (new - dual[i]) * signs[i]
                 weights[rows[i]] += step * values[i]
@@ -81,18 +82,18 @@ def fit_hinge(rows: list[np.ndarray], signs: np.ndarray, scale: np.ndarray, cost
     return weights
 
 
-def fit_logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def fit_logistic(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Slope and offset that turn margins into probabilities, by Newton steps.
 
     Labels are drawn in a little from 0 and 1, so a clean split stays finite.
     """
-    target = np.where(labels == 1, 1 - 1 / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
+    target = np.where(labels == 1, 1 - 1 / (weights @ labels + 2), 1 / (weights @ (1 - labels) + 2))
     x = np.column_stack([margins, np.ones(len(margins))])
     beta = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        beta += np.clip(np.linalg.solve(curve, x.T @ (target - p) - 1e-3 * beta), -2, 2)
+        curve = (x * (weights * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        beta += np.clip(np.linalg.solve(curve, x.T @ (weights * (target - p)) - 1e-3 * beta), -2, 2)
     return float(beta[0]), float(beta[1])
 
 
@@ -111,7 +112,7 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(features(text)) + self.offset, -30, 30))))
 
 
-def fit_quality(rows: list[np.ndarray], labels: np.ndarray, held_back: np.ndarray) -> QualityModel:
+def fit_quality(rows: list[np.ndarray], labels: np.ndarray, held_back: np.ndarray, weights: np.ndarray) -> QualityModel:
     """The model from indicator rows; rows marked ``held_back`` set the curve."""
     model = QualityModel(np.zeros(FEATURES), np.zeros(FEATURES + 1))
     if len(set(labels[~held_back])) < 2 or len(set(labels[held_back])) < 2:
@@ -122,10 +123,10 @@ def fit_quality(rows: list[np.ndarray], labels: np.ndarray, held_back: np.ndarra
     good = labels[~held_back] == 1
     counts = [np.bincount(np.concatenate([r for r, g in zip(fitted, good, strict=True) if g == k]), minlength=FEATURES) + 1.0 for k in (False, True)]
     model.scale = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    model.weights = fit_hinge(fitted, np.where(good, 1, -1), model.scale)
+    model.weights = fit_hinge(fitted, np.where(good, 1, -1), model.scale, weights[~held_back])
     curve = held_back if held_back.any() else ~held_back
     margins = np.array([model.margin(r) for r, c in zip(rows, curve, strict=True) if c])
-    model.slope, model.offset = fit_logistic(margins, labels[curve])
+    model.slope, model.offset = fit_logistic(margins, labels[curve], weights[curve])
     return model
 
 
@@ -133,19 +134,22 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     """Fit on labelled documents outside the held-out fold."""
     sample = labelled_sample(docs, labels, "quality", bucket_of_id(HELD_OUT_FOLDS) != 0, sample_rows)
 
+    kept = ["label", "part", "weight"]
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [features(text.as_py()).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.binary()), batch.column("label"), batch.column("part")], ["found", "label", "part"]
+                [pa.array(found, pa.binary()), *(batch.column(c) for c in kept)], ["found", *kept]
             )
 
-    rows = sample.mapInArrow(extract, "found binary, label int, part long").collect()
+    rows = sample.mapInArrow(extract, "found binary, label int, part long, weight double").collect()
     rows.sort(key=lambda r: (r.part, r.label, r.found))  # the same fit however the rows arrive
     return fit_quality(
         [np.frombuffer(r.found, np.int32) for r in rows],
         np.array([r.label for r in rows], int),
         np.array([r.part >= 8 for r in rows], bool),
+        np.array([r.weight for r in rows], float),
     )
 
 

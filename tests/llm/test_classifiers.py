@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,3 +37,23 @@ def test_odd_rows(spark):
     none = docs.where(F.lit(False))
     assert toxicity.acceptable_documents(none, toxicity.ToxicityModel()).collect() == []
     assert toxicity.acceptable_documents(docs, toxicity.ToxicityModel()).count() == 3
+
+
+def test_a_balanced_sample_keeps_the_shares_of_the_labels(spark):
+    """Texts that tell nothing get the share of good documents, however few are drawn."""
+    docs = spark.range(4000).selectExpr("id as doc_id", "'the same words' as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 > 0) as quality")
+    for rows in (400, 8000):
+        model = quality_classifier.learn_quality(docs, labels, rows)
+        assert model.score("the same words") == pytest.approx(0.9, abs=0.03)
+
+
+def test_toxicity_threshold_counts_errors_by_weight():
+    model = toxicity.ToxicityModel()
+    model.probability = lambda words: len(words) / 10
+    texts = [np.full((n, 3), -1, np.int32) for n in (1, 2, 3, 4, 5, 6)]
+    labels = np.array([0, 0, 1, 0, 1, 1])
+    model.calibrate(texts, labels, np.ones(6))
+    assert model.thresholds[0] == pytest.approx(0.25)
+    model.calibrate(texts, labels, np.where(labels == 1, 0.2, 1.8))
+    assert model.thresholds[0] == pytest.approx(0.45)
