@@ -4,7 +4,8 @@ A seed hashes some words of a window and skips the others, by a few fixed
 masks, so a passage is still found after single words were replaced. Seeds of
 the benchmark are joined with seeds of the documents. Around each hit both
 texts are compared word by word, and the best stretch, in which a replaced
-word costs more than a kept one gains, must be long enough.
+word costs more than a kept one gains, must be long enough for the item's
+length. Items shorter than a seed's window count where all their words occur.
 
 A bit map of the benchmark's seeds, of fixed size, goes to every task first:
 documents none of whose windows it knows leave no rows, so the joins see only
@@ -19,6 +20,7 @@ and texts is read.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,26 +34,38 @@ from policyflow.session import stage
 
 # Word positions that each seed reads.
 MASKS = ((0, 1, 2, 4, 5, 7, 8), (0, 1, 3, 4, 6, 8, 9), (0, 2, 3, 4, 7, 8, 9))
+WINDOW = 1 + max(map(max, MASKS))
+# Equal words that a passage needs: the smaller of a number and a share of its item.
 MIN_MATCHED = 11
+MIN_SHARE = 0.6
 MISMATCH_COST = 2
 MAP_BITS = 24
 # Benchmark rows up to which a table goes to every task.
 BROADCAST_ROWS = 200_000
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All seeds of a text and the positions where their windows begin."""
-    found = [window_hashes(words, mask) ^ np.uint64(i) for i, mask in enumerate(MASKS)]
+def seeds(words: np.ndarray, short: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """All seeds of a text and the positions where their windows begin.
+
+    ``short`` has the lengths of short items, whose seeds read every word.
+    """
+    masks = [*enumerate(MASKS), *((len(MASKS) + n, tuple(range(n))) for n in short)]
+    found = [window_hashes(words, mask) ^ np.uint64(i) for i, mask in masks]
     return np.concatenate(found).view(np.int64), np.concatenate([np.arange(len(f)) for f in found])
 
 
+def needed_words(length: int) -> int:
+    """Equal words that a passage of an item of so many words needs."""
+    return length if length < WINDOW else min(MIN_MATCHED, math.ceil(MIN_SHARE * length))
+
+
 def benchmark_words(benchmark: DataFrame) -> DataFrame:
     """(item_id, item_words, seeds, places) of each benchmark text."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [hash_words(text.as_py()) for text in batch.column(1)]
-            found = [seeds(w) for w in words]
+            found = [seeds(w, [len(w)] if 0 < len(w) < WINDOW else []) for w in words]
             columns = [
                 batch.column(0),
                 pa.array([w.tobytes() for w in words], pa.binary()),
@@ -84,7 +98,7 @@ def seed_map(item_seeds: DataFrame) -> np.ndarray:
     return found
 
 
-def suspects(docs: DataFrame, known: np.ndarray) -> DataFrame:
+def suspects(docs: DataFrame, known: np.ndarray, short: list[int]) -> DataFrame:
     """(doc_id, doc_words, hits) of documents with a window that the map knows."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
@@ -94,7 +108,7 @@ def suspects(docs: DataFrame, known: np.ndarray) -> DataFrame:
             ids, texts, hits = [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = hash_words(text.as_py())
-                found, places = seeds(words)
+                found, places = seeds(words, short)
                 first, second = map_places(found)
                 hit = np.flatnonzero(bits[first >> 3] >> (first & 7) & 1)
                 second = second[hit]
@@ -131,7 +145,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_seeds = items.select("item_id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
         "item_id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("item_at")
     )
-    found = stage(suspects(docs, seed_map(item_seeds)), "suspect-documents")
+    length = (F.length("item_words") / 8).cast("int").alias("n")
+    short = [r.n for r in items.select(length).where(F.col("n").between(1, WINDOW - 1)).distinct().collect()]
+    found = stage(suspects(docs, seed_map(item_seeds), short), "suspect-documents")
 
     def side(rows: DataFrame) -> DataFrame:
         return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
@@ -152,14 +168,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 best_stretch(np.frombuffer(doc.as_buffer(), np.uint64), np.frombuffer(item.as_buffer(), np.uint64), shift.as_py())
                 for doc, item, shift in zip(*batch.columns[2:], strict=True)
             ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(matched, pa.int64())], ["doc_id", "item_id", "matched_words"]
-            )
+            enough = [m >= needed_words(len(item.as_buffer()) // 8) for m, item in zip(matched, batch.column(3), strict=True)]
+            rows = [batch.column(0), batch.column(1), pa.array(matched, pa.int64())]
+            yield pa.RecordBatch.from_arrays(rows, ["doc_id", "item_id", "matched_words"]).filter(pa.array(enough, pa.bool_()))
 
     return (
         compared.select("doc_id", "item_id", "doc_words", "item_words", "shift")
         .mapInArrow(compare, "doc_id long, item_id long, matched_words long")
-        .where(F.col("matched_words") >= MIN_MATCHED)
         .groupBy("doc_id", "item_id")
         .agg(F.max("matched_words").alias("matched_words"))
     )

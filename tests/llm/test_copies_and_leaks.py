@@ -82,3 +82,16 @@ def test_passages_with_replaced_words(spark):
     got = {(r.doc_id, r.item_id) for r in decontamination.find_passages(frame, bench).collect()}
     assert got == expected
     assert decontamination.clean_documents(frame, bench).count() == len(docs) - len(expected)
+
+
+def test_short_items(spark):
+    draw = random.Random(3)
+    items = [text_of(draw, n) for n in (4, 9, 10, 15)]
+    parts = [*items, changed(draw, items[1], 1)]
+    words = items[3].split()
+    words[2] = words[12] = "changed"
+    docs = [f"{text_of(draw, 50)} {part} {text_of(draw, 50)}" for part in [*parts, " ".join(words)]]
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_passages(frame, bench).collect()}
+    assert got == {(0, 0), (1, 1), (2, 2), (3, 3), (5, 3)}
