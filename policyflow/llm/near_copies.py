@@ -238,9 +238,18 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each group, the one with the smallest id, with all columns."""
-    copies = near_copy_groups(docs).where("doc_id <> group_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document of each group, the one with the smallest id, with all columns.
+
+    Where ids repeat or are null they don't tell rows apart, so rows are numbered.
+    """
+    if docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null").isEmpty():
+        copies = near_copy_groups(docs).where("doc_id <> group_id").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti")
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_copy_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

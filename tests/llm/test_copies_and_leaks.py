@@ -95,3 +95,9 @@ def test_short_items(spark):
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.find_passages(frame, bench).collect()}
     assert got == {(0, 0), (1, 1), (2, 2), (3, 3), (5, 3)}
+
+
+def test_one_of_each_with_repeated_and_null_ids(spark):
+    rows = [(7, "a b c d e f", 1), (7, "a b c d e f", 2), (None, "a b c d e f", 3), (None, "u v w", 4), (None, "u v w", 5), (7, "x y z", 6)]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string, n int")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [("a b c d e f", 7), ("u v w", None), ("x y z", 7)]
