@@ -19,6 +19,8 @@ from policyflow.session import stage
 # monotonically_increasing_id keeps the partition above these bits and the
 # row's place in the partition below them.
 PLACE_BITS = 33
+# Groups of more rows than this are numbered by several tasks.
+ROWS_PER_TASK = 5_000_000
 
 
 def with_rank(df: DataFrame, order: Sequence[str], rank_col: str, total_col: str | None = None) -> DataFrame:
@@ -45,3 +47,42 @@ def with_rank(df: DataFrame, order: Sequence[str], rank_col: str, total_col: str
     if total_col:
         out = out.withColumn(total_col, F.col("_range_total"))
     return out.drop("_part", "_seq", "_start", "_range_total")
+
+
+def with_place(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    place_col: str,
+    most: int = ROWS_PER_TASK,
+    total: int | None = None,
+) -> DataFrame:
+    """Add ``place_col``: 0, 1, 2, ... within each group, in ascending order of
+    ``order``, which should tell a group's rows apart. Nulls form a group, and so
+    does NaN.
+
+    One task numbers a group, unless it has more than ``most`` rows. There is less
+    than one such group for each ``most`` rows, so their list is broadcast; their
+    rows are ordered by range. ``total`` is the number of all rows, if it is known.
+    """
+    window = Window.partitionBy(*group).orderBy(*order)
+
+    def numbered(df: DataFrame) -> DataFrame:
+        return df.withColumn(place_col, (F.row_number().over(window) - 1).cast("bigint"))
+
+    if (rows.count() if total is None else total) <= most:
+        return numbered(rows)
+    hot = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select(*group)
+    if hot.isEmpty():
+        return numbered(rows)
+    hot = stage(hot, "large-groups")
+
+    def same_group(a: str, b: str):
+        return F.expr(" AND ".join(f"{a}.{column} <=> {b}.{column}" for column in group))
+
+    few = F.broadcast(hot).alias("h")
+    ranked = with_rank(rows.alias("r").join(few, same_group("r", "h"), "left_semi"), [*group, *order], "_rank")
+    firsts = F.broadcast(ranked.groupBy(*group).agg(F.min("_rank").alias("_first"))).alias("f")
+    placed = ranked.alias("r").join(firsts, same_group("r", "f")).select("r.*", (F.col("_rank") - F.col("_first")).alias(place_col))
+    rest = numbered(rows.alias("r").join(few, same_group("r", "h"), "left_anti"))
+    return rest.unionByName(placed.drop("_rank"))
