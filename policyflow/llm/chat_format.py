@@ -83,7 +83,7 @@ def render_turn(turn: Column) -> Column:
 def mask_body(body: Column) -> Column:
     """(skip, take): the characters of a turn to pass over, then those to train on."""
     start = F.length(F.substring_index(body, f"\n{TEXT}", 1)) + F.lit(len(f"\n{TEXT}"))
-    trained = body.startswith(f"{TURN}{TRAINED_ROLE}\n")
+    trained = body.startswith(f"{TURN}{TRAINED_ROLE}\n{TEXT}")
     return F.struct(
         start.alias("skip"), F.when(trained, F.length(body) - start).otherwise(F.lit(0)).alias("take")
     )

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyflow.llm.tables import table, text_or_empty
+from policyflow.llm.tables import table, text_or_empty, with_row_ids
 from policyflow.llm.word_hashes import hash_words, window_hashes
 from policyflow.session import stage
 
@@ -181,8 +181,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    return docs.join(find_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold no benchmark passage, with all their columns; rows
+    whose ids repeat or are null are judged each by its own text."""
+    rows, row = with_row_ids(docs)
+    found = find_passages(rows.select(F.col(row).alias("doc_id"), "text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

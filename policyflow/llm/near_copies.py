@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from policyflow.llm.tables import table, text_or_empty
+from policyflow.llm.tables import table, text_or_empty, with_row_ids
 from policyflow.llm.word_hashes import MIX, hash_words, scramble, window_hashes
 from policyflow.session import stage
 
@@ -242,14 +242,13 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Where ids repeat or are null they don't tell rows apart, so rows are numbered.
     """
-    if docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null").isEmpty():
-        copies = near_copy_groups(docs).where("doc_id <> group_id").select("doc_id")
-        return docs.join(copies, "doc_id", "left_anti")
-    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_copy_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(first.select("_row"), "_row", "left_semi").select(docs.columns)
+    rows, row = with_row_ids(docs)
+    groups = near_copy_groups(rows.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
+    if row == "doc_id":
+        return docs.join(groups.where("doc_id <> group_id").select("doc_id"), "doc_id", "left_anti")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = rows.select(row, "doc_id").join(groups, row).groupBy("group_id").agg(F.min_by(row, order).alias(row))
+    return rows.join(first.select(row), row, "left_semi").select(docs.columns)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

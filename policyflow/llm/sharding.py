@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyflow.llm.tables import table, text_or_empty
+from policyflow.llm.tables import table, text_or_empty, with_row_ids
 from policyflow.operators.ranking import with_rank
 
 DIMENSIONS = 3
@@ -114,9 +114,12 @@ def shard_by_curve(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write the documents as one folder per shard, rows in slot order."""
-    placed = shard_by_curve(docs, shards).select("doc_id", "shard", "slot")
-    rows = docs.drop("shard", "slot").join(placed, "doc_id")
+    """Write the documents as one folder per shard, rows in slot order; their own
+    columns of these two names give way."""
+    numbered, row = with_row_ids(docs.drop("shard", "slot"))
+    placed = shard_by_curve(numbered.select(F.col(row).alias("doc_id"), "text", "lang", "source"), shards)
+    rows = numbered.join(placed.select(F.col("doc_id").alias(row), "shard", "slot"), row)
+    rows = rows.select(*docs.drop("shard", "slot").columns, "shard", "slot")
     rows.repartitionByRange(shards, "shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy(
         "shard"
     ).parquet(path)
