@@ -33,6 +33,11 @@ from policyflow.session import new_run_dir, stage
 
 END_ID = 2
 BLOCK_IDS = 1 << 20
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
+WORDS_TOGETHER = 5_000
+# Words remembered by one worker: about 170 MB.
+WORDS_REMEMBERED = 750_000
 BLOCKS = "part int, first long, n_tokens long, doc_ids array<long>, lengths array<long>, block binary"
 READ = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -50,7 +55,25 @@ def worker_pieces(tokenizer_json: str, width: str) -> PieceEncoder:
     def encode(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return PieceEncoder(encode)
+    vocabulary = tokenizer.get_vocab()
+    spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+    spaced[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Many words in one call, cut again at the tokens that begin with a space."""
+        found: list[bytes] = []
+        for start in range(0, len(words), WORDS_TOGETHER):
+            some = words[start : start + WORDS_TOGETHER]
+            ids = np.frombuffer(encode(["".join(some)])[0], width)
+            begins = np.flatnonzero(spaced[ids]) * ids.itemsize
+            if len(begins) == len(some):
+                whole, ends = ids.tobytes(), [*begins[1:].tolist(), ids.nbytes]
+                found += [whole[begin:end] for begin, end in zip(begins.tolist(), ends, strict=True)]
+            else:
+                found += encode(some)
+        return found
+
+    return PieceEncoder(encode, encode_words, WORDS_REMEMBERED)
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, width: str, end_id: int = END_ID) -> DataFrame:

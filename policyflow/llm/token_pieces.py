@@ -5,6 +5,9 @@ that follows a visible character together with that character. A text can
 therefore be cut before such spaces, and the pieces repeat often: most of a
 corpus is answered from a dictionary. Texts with runs of white space are cut
 into long stretches at safe spaces instead.
+
+Words are remembered apart from the end marks that follow them, so a word that
+is known needs no encoding before a new mark.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from collections.abc import Callable, Iterable, Iterator
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pieces remembered by one worker: about 60 MB.
 REMEMBERED = 250_000
+# Marks that stand at the end of words.
+END_MARKS = ".,;:!?"
 # Characters of text that are looked up together.
 GROUP = 1_000_000
 # Characters of a stretch that is encoded in one call.
@@ -43,11 +48,22 @@ class PieceEncoder(dict):
 
     As a dictionary it holds, for what stands between two spaces, the ids of
     that piece with its leading space, or None where a cut would be unsafe.
+
+    ``encode_words`` may encode strings faster that begin with their only space.
+    ``words`` is the number of words to remember beside the pieces.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(
+        self,
+        encode: Callable[[list[str]], list[bytes]],
+        encode_words: Callable[[list[str]], list[bytes]] | None = None,
+        words: int = REMEMBERED,
+    ):
         super().__init__()
         self.encode = encode
+        self.encode_words = encode_words or encode
+        self.words: dict[str, bytes] = {}
+        self.most_words = words
 
     def text_ids(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text, in order, about a megabyte of text at a time."""
@@ -64,11 +80,11 @@ class PieceEncoder(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         pieces = [text.split(" ") for text in texts]
-        new = {piece for row in pieces for piece in row[1:] if piece not in self}
+        new = set().union(*[row[1:] for row in pieces]) - self.keys()
         unsafe = {piece for piece in new if not piece or piece[-1].isspace()}
         self.update(dict.fromkeys(unsafe))
         known = list(new - unsafe)
-        self.update(zip(known, self.encode([" " + piece for piece in known]), strict=True))
+        self.update(zip(known, self._piece_ids(known), strict=True))
         firsts = self.encode([row[0] for row in pieces])
         for text, row, first in zip(texts, pieces, firsts, strict=True):
             found = list(map(self.__getitem__, row[1:]))
@@ -76,3 +92,22 @@ class PieceEncoder(dict):
                 yield b"".join(self.encode(list(stretches(text))))
             else:
                 yield first + b"".join(found)
+
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of new pieces, each with its leading space."""
+        parts = []
+        for piece in pieces:
+            word = piece.rstrip(END_MARKS)
+            # The tokenizer parts letters from marks. Letters of other scripts
+            # are left to it.
+            if len(word) < len(piece) and word and word[-1].isalpha() and word[-1] < "\u0250":
+                parts.append((word, piece[len(word) :]))
+            else:
+                parts.append((piece, ""))
+        if len(self.words) >= self.most_words:
+            self.words.clear()
+        new = list({word for word, _ in parts if word not in self.words})
+        self.words.update(zip(new, self.encode_words([" " + word for word in new]), strict=True))
+        marks = list({mark for _, mark in parts})
+        mark_ids = dict(zip(marks, self.encode(marks), strict=True))
+        return [self.words[word] + mark_ids[mark] for word, mark in parts]
