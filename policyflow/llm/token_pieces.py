@@ -95,19 +95,19 @@ class PieceEncoder(dict):
 
     def _piece_ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of new pieces, each with its leading space."""
-        parts = []
+        words, marks = [], []
         for piece in pieces:
-            word = piece.rstrip(END_MARKS)
+            word = piece.rstrip(END_MARKS) if piece[-1] in END_MARKS else piece
             # The tokenizer parts letters from marks. Letters of other scripts
             # are left to it.
-            if len(word) < len(piece) and word and word[-1].isalpha() and word[-1] < "\u0250":
-                parts.append((word, piece[len(word) :]))
-            else:
-                parts.append((piece, ""))
+            if word is not piece and not (word and word[-1].isalpha() and word[-1] < "\u0250"):
+                word = piece
+            words.append(word)
+            marks.append(piece[len(word) :])
         if len(self.words) >= self.most_words:
             self.words.clear()
-        new = list({word for word, _ in parts if word not in self.words})
+        new = list(set(words) - self.words.keys())
         self.words.update(zip(new, self.encode_words([" " + word for word in new]), strict=True))
-        marks = list({mark for _, mark in parts})
-        mark_ids = dict(zip(marks, self.encode(marks), strict=True))
-        return [self.words[word] + mark_ids[mark] for word, mark in parts]
+        kinds = list(set(marks))
+        mark_ids = dict(zip(kinds, self.encode(kinds), strict=True))
+        return [self.words[word] + mark_ids[mark] for word, mark in zip(words, marks, strict=True)]

@@ -6,7 +6,7 @@ from policyflow.llm.chat_format import conversation_digests
 from policyflow.llm.decontamination import clean_documents
 from policyflow.llm.near_copies import one_of_each
 from policyflow.llm.sharding import write_shards
-from policyflow.llm.toxicity import THRESHOLD, acceptable_documents, read_words
+from policyflow.llm.toxicity import acceptable_documents, learn_toxicity
 
 PASSAGE = " ".join(f"question{i}" for i in range(30))
 FINE = " ".join(f"plain{i}" for i in range(30))
@@ -31,16 +31,11 @@ def test_benchmark_passages(spark, docs):
     assert kept(clean_documents(docs.limit(0), benchmark)) == []
 
 
-def test_toxic_documents(docs):
-    toxic = read_words(PASSAGE).tobytes()
-
-    class Model:
-        """Stands for a fitted model that finds one text toxic."""
-
-        def score(self, words):
-            return THRESHOLD if words.tobytes() == toxic else 0.0
-
-    model = Model()
+def test_toxic_documents(spark, docs):
+    # Learned from invented texts: those that ask are marked as toxic.
+    texts = [(i, PASSAGE if i % 2 else FINE) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in texts], "doc_id long, toxic int")
+    model = learn_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), labels)
     assert kept(acceptable_documents(docs, model)) == [0, 3, 4]
     assert kept(acceptable_documents(docs.limit(0), model)) == []
 
