@@ -102,12 +102,16 @@ def untidy_text_profile(rows: DataFrame, columns: Sequence[str] = domain.TEXT_CO
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("norm", normalized("raw"))
     )
-    return spellings.groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("raw").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
-        F.coalesce(F.sum(F.when(F.col("raw") != F.col("norm"), F.col("n"))), F.lit(0)).cast("bigint").alias("untidy_rows"),
-        F.count("raw").cast("bigint").alias("distinct_raw"),
-        F.countDistinct("norm").cast("bigint").alias("distinct_normalised"),
+    found = spellings.groupBy("column_name").agg(
+        F.sum(F.when(F.col("raw").isNull(), F.col("n"))).alias("null_rows"),
+        F.sum(F.when(F.col("raw") != F.col("norm"), F.col("n"))).alias("untidy_rows"),
+        F.count("raw").alias("distinct_raw"),
+        F.countDistinct("norm").alias("distinct_normalised"),
     )
+    # An empty table has a row for each column, too.
+    names = rows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    counts = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in found.columns[1:]]
+    return names.join(found, "column_name", "left").select("column_name", *counts)
 
 
 def approx_distinct_profiles(valid_rows: DataFrame, rsd: float = 0.01) -> DataFrame:

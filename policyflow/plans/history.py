@@ -61,12 +61,14 @@ def book_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_customer_history(known: DataFrame, processed: DataFrame) -> DataFrame:
     """``known`` customers and those of ``processed``, with the first and last
-    snapshot of each. New ones get the next ids in order of their first rows."""
+    snapshot of each. New ones get the next ids, snapshot by snapshot in order of
+    their first rows."""
     positioned, _ = keys.with_positions(processed.withColumn("snapshot", folder_of("source_file")))
     daily = positioned.groupBy(*domain.PROFILE_COLUMNS, "snapshot").agg(F.min("_pos").alias("_pos"))
     seen = daily.groupBy(*domain.PROFILE_COLUMNS).agg(
-        F.min("_pos").alias("_pos"), F.min("snapshot").alias("first"), F.max("snapshot").alias("last")
+        F.min(F.struct("snapshot", "_pos")).alias("_start"), F.max("snapshot").alias("last")
     )
+    seen = seen.select("*", F.col("_start._pos").alias("_pos"), F.col("_start.snapshot").alias("first")).drop("_start")
     match = " AND ".join(f"k.{c} <=> s.{c}" for c in domain.PROFILE_KEYS)
     merged = stage(
         known.alias("k").join(seen.alias("s"), F.expr(match), "full").select(
@@ -80,8 +82,8 @@ def merge_customer_history(known: DataFrame, processed: DataFrame) -> DataFrame:
         "customers",
     )
     start = merged.agg(F.coalesce(F.max("customer_id"), F.lit(0))).first()[0] + 1
-    new = merged.where("customer_id is null").drop("customer_id").withColumn("_all", F.lit(0))
-    numbered = keys.with_gapless_ids(new, "_all", "_pos", "customer_id", start=start)
+    new = merged.where("customer_id is null").drop("customer_id")
+    numbered = keys.with_gapless_ids(new, "first_snapshot", "_pos", "customer_id", start=start)
     columns = CUSTOMER_HISTORY_SCHEMA.fieldNames()
     return merged.where("customer_id is not null").select(*columns).unionByName(numbered.select(*columns))
 
@@ -167,7 +169,7 @@ WITH processed AS (
   FROM policy_rows WHERE {sql.VALID}
 ),
 profiles AS (
-  SELECT age, age_group, sex, bmi, bmi_category, smoker, children, min((source_file, line_no)) AS first_row,
+  SELECT age, age_group, sex, bmi, bmi_category, smoker, children, min((snapshot, source_file, line_no)) AS first_row,
          min(snapshot) AS first_snapshot, max(snapshot) AS last_snapshot
   FROM processed GROUP BY ALL
 )
