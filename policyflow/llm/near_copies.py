@@ -10,12 +10,16 @@
 3. Registers are grouped to bands; representatives that agree in a band meet.
    Rather than all pairs, a band's best connected members are compared with
    the others: by the share of equal registers first, and where that allows
-   the similarity asked for, exactly, on their shingle sets. Members already joined need no
+   the similarity asked for, exactly, on their weighted shingles. Two texts are
+   compared only in the first band that they share. Members already joined need no
    further comparison. What is left meets more members in the next round,
    sixteen times as many each time, until no two members of a band from different
    groups are uncompared.
 4. Linked representatives form groups.
 
+Near copies have a probability Jaccard similarity of 0.8 or more. For texts that
+repeat no shingle this is the plain Jaccard similarity of their shingle sets.
+
 Odd rows: texts of fewer than five words are one shingle; null and empty texts
 are equal and form one group; repeated rows share a group; an empty table
 gives no rows. ``one_of_each`` keeps all columns; only ids and texts are read.
@@ -28,28 +32,32 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyflow.llm.tables import table, text_or_empty, with_row_ids
 from policyflow.llm.word_hashes import MIX, hash_words, scramble, window_hashes
+from policyflow.operators.ranking import with_place
 from policyflow.session import stage
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS = 20
-BAND_REGISTERS = 6
+# A pair of similarity 0.8 shares a band in 99.7 % of cases, one of 0.5 in 8 %.
+BANDS = 40
+BAND_REGISTERS = 9
 REGISTERS = BANDS * BAND_REGISTERS
-HALF = REGISTERS // 2
+# Registers that one number holds a bit of.
+WORD = 60
 # Members of a band that are compared with the others in the first round, and how
 # many times as many each later round takes.
 FIRST_CENTRES = 2
 CENTRE_GROWTH = 16
 # Bits kept of each register, to count equal registers without the texts.
-PLANES = 4
+PLANES = 2
 # Equal registers that a pair of similarity 0.8 has but once in a thousand cases
-# fewer than: three standard deviations below the mean.
-MIN_EQUAL = 85
+# fewer than: three standard deviations below the mean. A quarter of the differing
+# registers look equal, since two bits of each are kept.
+MIN_EQUAL = 285
 # Shingles whose registers are filled at once.
 PORTION = 50_000
 # Ids up to which a list goes to every task.
@@ -101,61 +109,76 @@ def portions(texts: pa.Array) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, shingles, size, bands, planes) of every whole text.
+    """(doc_id, text_key, shingles, repeats, bands, planes) of every whole text.
 
-    ``planes`` has the last bits of all registers: 64-bit numbers, of which
-    each PLANES in a row hold one bit each of the same 60 registers.
+    ``repeats`` says how often each shingle occurs. ``planes`` has the last bits
+    of all registers: 64-bit numbers, of which each PLANES in a row hold one bit
+    each of the same 60 registers.
     """
     factors = np.uint64(MIX) ** np.arange(BAND_REGISTERS, dtype=np.uint64)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets, sizes, bands, planes = [], [], [], []
+            sets, repeats, bands, planes = [], [], [], []
             for portion in portions(batch.column("text")):
                 lengths = [len(found) for found, _ in portion]
                 # 32 bits tell the shingles of two texts apart.
                 sets += [(found >> np.uint64(32)).astype(np.uint32).tobytes() for found, _ in portion]
-                sizes += lengths
+                repeats += [weights.astype(np.uint32).tobytes() for _, weights in portion]
                 found, weights = (np.concatenate(parts) for parts in zip(*portion, strict=True))
                 first = registers(found, weights, np.repeat(np.arange(len(portion)), lengths), len(portion))
                 keys = (first.reshape(-1, BANDS, BAND_REGISTERS) * factors).sum(2) + np.arange(BANDS, dtype=np.uint64)
                 bands += [row if size else [] for row, size in zip(scramble(keys).view(np.int64), lengths, strict=True)]
-                bits = first.reshape(-1, 2, 1, HALF) >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
-                planes += list((bits << np.arange(HALF, dtype=np.uint64)).sum(3).reshape(len(portion), -1).view(np.int64))
+                bits = first.reshape(-1, REGISTERS // WORD, 1, WORD) >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
+                planes += list((bits << np.arange(WORD, dtype=np.uint64)).sum(3).reshape(len(portion), -1).view(np.int64))
             numbers = pa.list_(pa.int64())
-            columns = [pa.array(sets, pa.binary()), pa.array(sizes, pa.int32()), pa.array(bands, numbers), pa.array(planes, numbers)]
+            columns = [pa.array(sets, pa.binary()), pa.array(repeats, pa.binary()), pa.array(bands, numbers), pa.array(planes, numbers)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), *columns],
-                ["doc_id", "text_key", "shingles", "size", "bands", "planes"],
+                ["doc_id", "text_key", "shingles", "repeats", "bands", "planes"],
             )
 
     text = text_or_empty()
     # 128 bits tell different texts apart.
     return docs.select(F.col("doc_id").cast("long"), F.md5(text.cast("binary")).alias("text_key"), text.alias("text")).mapInArrow(
-        sketch, "doc_id long, text_key string, shingles binary, size int, bands array<long>, planes array<long>"
+        sketch, "doc_id long, text_key string, shingles binary, repeats binary, bands array<long>, planes array<long>"
     )
 
 
 def equal_registers(one: Column, other: Column) -> Column:
     """How many registers of two texts look equal, from their planes."""
 
-    def differing(half: int) -> Column:
-        planes = [F.get(one, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k))) for k in range(half * PLANES, (half + 1) * PLANES)]
+    def differing(word: int) -> Column:
+        planes = [F.get(one, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k))) for k in range(word * PLANES, (word + 1) * PLANES)]
         return F.bit_count(reduce(Column.bitwiseOR, planes))
 
-    return F.lit(REGISTERS) - differing(0) - differing(1)
+    return reduce(Column.__sub__, map(differing, range(REGISTERS // WORD)), F.lit(REGISTERS))
+
+
+def similarity(one: np.ndarray, ones: np.ndarray, other: np.ndarray, others: np.ndarray) -> float:
+    """Probability Jaccard similarity of two texts, from their shingles and how often each occurs.
+
+    A shared shingle i counts 1 / sum over all j of max(x[j] / x[i], y[j] / y[i]).
+    With the shared shingles in order of x / y, the first term is the greater
+    one from i on, and the second one before i.
+    """
+    _, in_one, in_other = np.intersect1d(one, other, assume_unique=True, return_indices=True)
+    x, y = ones[in_one].astype(float), others[in_other].astype(float)
+    order = np.argsort(x / y)
+    x, y = x[order], y[order]
+    from_here = ones.sum() - np.cumsum(x) + x
+    before = others.sum() - y.sum() + np.cumsum(y) - y
+    return float((1 / (from_here / x + before / y)).sum())
 
 
 def similar(pairs: DataFrame, sets: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are at least so similar."""
+    """The pairs (a, b) of texts that are at least so similar."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for one, other in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(one.as_buffer(), np.uint32), np.frombuffer(other.as_buffer(), np.uint32)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(shared >= at_least * (len(x) + len(y) - shared))
+            columns = [[np.frombuffer(value.as_buffer(), np.uint32) for value in column] for column in batch.columns[2:]]
+            # Rounding must not part texts that are exactly so similar.
+            keep = [similarity(*texts) >= at_least - 1e-9 for texts in zip(*columns, strict=True)]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     pairs = stage(pairs, "pairs")
@@ -165,8 +188,11 @@ def similar(pairs: DataFrame, sets: DataFrame, at_least: float = SIMILARITY) ->
         return pairs
     needed = F.broadcast(needed) if count <= BROADCAST_IDS else needed
     sets = sets.join(needed, "doc_id", "left_semi")
-    one, other = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("a", "b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "a_set", "b_set").mapInArrow(verify, "a long, b long")
+    one, other = (
+        sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_set"), F.col("repeats").alias(f"{k}_repeats")) for k in ("a", "b")
+    )
+    both = pairs.join(one, "a").join(other, "b").select("a", "b", "a_set", "a_repeats", "b_set", "b_repeats")
+    return both.mapInArrow(verify, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -184,42 +210,44 @@ def components(links: DataFrame) -> DataFrame:
             return groups
 
 
-def link_members(bands: DataFrame, sets: DataFrame) -> DataFrame:
+def link_members(bands: DataFrame, reps: DataFrame, sets: DataFrame) -> DataFrame:
     """(doc_id, group) of all representatives with a similar one.
 
-    ``bands`` has (band, doc_id, size, planes) for members of bands with two or more.
+    ``bands`` has (band, place, n, doc_id) for the n members of each band with two or
+    more, and ``reps`` the registers of each representative.
     """
-    degree = bands.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("band")))
-    score = degree.groupBy("doc_id").agg(F.sum("n").alias("score"))
+    # Members of large bands come first.
+    score = bands.groupBy("doc_id").agg(F.sum(-F.col("n")).alias("score"))
+    # 32 bits tell a text's bands apart.
+    marks = F.transform("bands", lambda band: F.shiftright(band, 32).cast("int")).alias("marks")
     spark = bands.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "doc_id long, group long")
-    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("score"), "doc_id"))
-    open_members = stage(bands.join(score, "doc_id").withColumn("rank", rank), "band-members")
+    ranked = with_place(bands.drop("n").join(score, "doc_id"), ["band"], ["score", "doc_id"], "rank", total=bands.count())
+    open_members = stage(ranked.drop("score").join(reps.select("doc_id", "planes", marks), "doc_id"), "band-members")
+    links = spark.createDataFrame([], "a long, b long")
     done, centres = 0, FIRST_CENTRES
     while not open_members.isEmpty():
         grouped = open_members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-        new = grouped.where(F.col("rank").between(done + 1, done + centres))
+        new = grouped.where(F.col("rank").between(done, done + centres - 1))
         one, other = new.alias("x"), grouped.alias("y")
-        small, large = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
         pairs = one.join(
             other,
             F.expr("x.band = y.band and x.rank < y.rank and x.group <> y.group")
-            & (small >= large * F.lit(SIMILARITY))
-            & (equal_registers(F.col("x.planes"), F.col("y.planes")) >= MIN_EQUAL),
+            & (equal_registers(F.col("x.planes"), F.col("y.planes")) >= MIN_EQUAL)
+            & F.expr("not arrays_overlap(slice(x.marks, 1, x.place), slice(y.marks, 1, x.place))"),
         ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        found = stage(similar(pairs.distinct(), sets), "similar-pairs")
+        found = stage(similar(pairs, sets), "similar-pairs")
         if not found.isEmpty():
             links = links.unionByName(found)
             groups = components(links)
         done, centres = done + centres, centres * CENTRE_GROWTH
         # Bands whose uncompared members are all in one group are finished.
-        left = open_members.where(F.col("rank") > done).join(groups, "doc_id", "left")
+        left = open_members.where(F.col("rank") >= done).join(groups, "doc_id", "left")
         kinds = left.groupBy("band").agg(
             F.min(F.coalesce("group", "doc_id")).alias("low"), F.max(F.coalesce("group", "doc_id")).alias("high")
         )
         unfinished = kinds.where("low <> high").select("band")
-        open_members = stage(open_members.where(F.col("rank") > done).join(unfinished, "band", "left_semi"), "band-members")
+        open_members = stage(open_members.where(F.col("rank") >= done).join(unfinished, "band", "left_semi"), "band-members")
     return groups
 
 
@@ -227,11 +255,11 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id and group_id, the smallest id of its group."""
     rows = stage(sketches(docs), "sketches")
     classes = stage(rows.groupBy("text_key").agg(F.min("doc_id").alias("rep")), "text-classes")
-    reps = classes.select(F.col("rep").alias("doc_id"))
-    members = rows.select("doc_id", "size", "planes", F.explode("bands").alias("band")).join(reps, "doc_id", "left_semi")
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    bands = stage(members.join(shared, "band", "left_semi"), "bands")
-    groups = link_members(bands, rows.select("doc_id", "shingles"))
+    reps = rows.select("doc_id", "planes", "bands").join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    members = reps.select("doc_id", F.posexplode("bands").alias("place", "band"))
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    bands = stage(members.join(shared, "band"), "bands")
+    groups = link_members(bands, reps, rows.select("doc_id", "shingles", "repeats"))
     named = classes.join(groups.withColumnRenamed("doc_id", "rep"), "rep", "left")
     named = named.select("text_key", F.coalesce("group", "rep").alias("group_id"))
     return rows.select("doc_id", "text_key").join(named, "text_key").select("doc_id", "group_id")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from policyflow.llm import decontamination, near_copies
-from policyflow.llm.near_copies import near_copy_groups, one_of_each, registers, shingles
+from policyflow.llm.near_copies import near_copy_groups, one_of_each, registers, shingles, similarity
 
 
 def text_of(draw, n):
@@ -28,6 +28,10 @@ def corpus():
     texts += [base] * 30 + [changed(draw, base, draw.randint(1, 8)) for _ in range(80)]
     for t in texts[:20]:
         texts += [t, t.upper() + "!", changed(draw, t, 1)]
+    # Texts that repeat a passage, and the same texts without the repeats.
+    for t in texts[20:40]:
+        passage = " ".join(t.split()[:20])
+        texts += [t + f" {passage}" * 10, changed(draw, t, 1) + f" {passage}" * 9]
     return texts + [None, "", None, "one two", "one two", "word " * 500, "word " * 600]
 
 
@@ -42,15 +46,28 @@ def test_registers_estimate_similarity():
     assert abs(agree / 60 - 0.8) < 0.02
 
 
+def probability_jaccard(x, y):
+    """The definition, term by term."""
+    every = x.keys() | y.keys()
+    return sum(1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in every) for i in x.keys() & y.keys())
+
+
+def test_similarity_matches_definition():
+    draw = np.random.default_rng(5)
+    for _ in range(100):
+        x, y = ({int(k): int(draw.integers(1, 6)) for k in draw.choice(30, 20, replace=False)} for _ in range(2))
+        parts = [np.array(list(part), np.uint32) for text in (x, y) for part in (text.keys(), text.values())]
+        assert similarity(*parts) == pytest.approx(probability_jaccard(x, y))
+
+
 def test_groups_match_brute_force(spark, corpus):
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(corpus)], "doc_id long, text string, group_id long")
-    sets = [set(shingles(t or "")[0].tolist()) for t in corpus]
+    sets = [dict(zip(*(part.tolist() for part in shingles(t or "")), strict=True)) for t in corpus]
     group = list(range(len(corpus)))
     for i in range(len(corpus)):
         for j in range(i):
-            both = len(sets[i] & sets[j])
             same = (corpus[i] or "") == (corpus[j] or "")
-            if group[i] != group[j] and (same or (both and both >= 0.8 * len(sets[i] | sets[j]))):
+            if group[i] != group[j] and (same or probability_jaccard(sets[i], sets[j]) >= 0.8 - 1e-9):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     got = {r.doc_id: r.group_id for r in near_copy_groups(docs).collect()}
