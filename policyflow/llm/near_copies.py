@@ -70,6 +70,14 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(window_hashes(words, tuple(range(min(SHINGLE, max(1, len(words)))))), return_counts=True)
 
 
+def shorter(found: np.ndarray, weights: np.ndarray) -> tuple[bytes, bytes]:
+    """Ascending shingles cut to 32 bits, which tell those of two texts apart, and
+    how often each occurs. Shingles that are equal then count as one."""
+    cut, starts = np.unique((found >> np.uint64(32)).astype(np.uint32), return_index=True)
+    totals = np.add.reduceat(weights, starts) if len(starts) else weights
+    return cut.tobytes(), totals.astype(np.uint32).tobytes()
+
+
 def registers(found: np.ndarray, weights: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     """The shingle that arrives first at each register, one row for each text.
 
@@ -122,9 +130,9 @@ def sketches(docs: DataFrame) -> DataFrame:
             sets, repeats, bands, planes = [], [], [], []
             for portion in portions(batch.column("text")):
                 lengths = [len(found) for found, _ in portion]
-                # 32 bits tell the shingles of two texts apart.
-                sets += [(found >> np.uint64(32)).astype(np.uint32).tobytes() for found, _ in portion]
-                repeats += [weights.astype(np.uint32).tobytes() for _, weights in portion]
+                for short, weights in (shorter(*text) for text in portion):
+                    sets.append(short)
+                    repeats.append(weights)
                 found, weights = (np.concatenate(parts) for parts in zip(*portion, strict=True))
                 first = registers(found, weights, np.repeat(np.arange(len(portion)), lengths), len(portion))
                 keys = (first.reshape(-1, BANDS, BAND_REGISTERS) * factors).sum(2) + np.arange(BANDS, dtype=np.uint64)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from policyflow.llm import decontamination, near_copies
-from policyflow.llm.near_copies import near_copy_groups, one_of_each, registers, shingles, similarity
+from policyflow.llm.near_copies import near_copy_groups, one_of_each, registers, shingles, shorter, similarity
 
 
 def text_of(draw, n):
@@ -60,6 +60,13 @@ def test_similarity_matches_definition():
         assert similarity(*parts) == pytest.approx(probability_jaccard(x, y))
 
 
+def test_shingles_that_are_equal_once_cut_count_as_one():
+    found = np.array([5, 7 << 32, (7 << 32) + 1, 9 << 32], np.uint64)
+    short, weights = (np.frombuffer(part, np.uint32).tolist() for part in shorter(found, np.array([1, 2, 3, 4])))
+    assert (short, weights) == ([0, 7, 9], [1, 5, 4])
+    assert shorter(found[:0], np.zeros(0, np.int64)) == (b"", b"")
+
+
 def test_groups_match_brute_force(spark, corpus):
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(corpus)], "doc_id long, text string, group_id long")
     sets = [dict(zip(*(part.tolist() for part in shingles(t or "")), strict=True)) for t in corpus]
