@@ -82,6 +82,14 @@ class FactFiles:
         """Append facts as daily loads do: a file for each landed file."""
         self._publish(self.files().unionByName(self._write(facts, F.xxhash64("source_file"))))
 
+    def add_once(self, facts: DataFrame) -> None:
+        """Append the facts of landed files that the table lacks, so that a repeated
+        load adds nothing. Facts of other files stay as they are."""
+        known = self.read().select("source_file").distinct().alias("k")
+        new = stage(facts.alias("f").join(known, F.expr("f.source_file <=> k.source_file"), "left_anti"), "new-facts")
+        if not new.isEmpty():
+            self.add(new)
+
     def compact(self, wanted_bytes: int = WANTED_BYTES) -> int:
         """Rewrite small files until no snapshot has more than one; returns how many
         files were replaced. Facts compress better together, so the new files can
