@@ -59,7 +59,7 @@ PLANES = 2
 # registers look equal, since two bits of each are kept.
 MIN_EQUAL = 285
 # Shingles whose registers are filled at once.
-PORTION = 50_000
+PORTION = 25_000
 # Ids up to which a list goes to every task.
 BROADCAST_IDS = 2_000_000
 
@@ -126,25 +126,26 @@ def sketches(docs: DataFrame) -> DataFrame:
     factors = np.uint64(MIX) ** np.arange(BAND_REGISTERS, dtype=np.uint64)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = pa.list_(pa.int64())
         for batch in batches:
-            sets, repeats, bands, planes = [], [], [], []
+            done = 0
+            # Each portion goes out by itself, so that a task never holds the sketches of a whole batch.
             for portion in portions(batch.column("text")):
                 lengths = [len(found) for found, _ in portion]
-                for short, weights in (shorter(*text) for text in portion):
-                    sets.append(short)
-                    repeats.append(weights)
+                sets, repeats = zip(*(shorter(*text) for text in portion), strict=True)
                 found, weights = (np.concatenate(parts) for parts in zip(*portion, strict=True))
                 first = registers(found, weights, np.repeat(np.arange(len(portion)), lengths), len(portion))
                 keys = (first.reshape(-1, BANDS, BAND_REGISTERS) * factors).sum(2) + np.arange(BANDS, dtype=np.uint64)
-                bands += [row if size else [] for row, size in zip(scramble(keys).view(np.int64), lengths, strict=True)]
+                bands = [row if size else [] for row, size in zip(scramble(keys).view(np.int64), lengths, strict=True)]
                 bits = first.reshape(-1, REGISTERS // WORD, 1, WORD) >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
-                planes += list((bits << np.arange(WORD, dtype=np.uint64)).sum(3).reshape(len(portion), -1).view(np.int64))
-            numbers = pa.list_(pa.int64())
-            columns = [pa.array(sets, pa.binary()), pa.array(repeats, pa.binary()), pa.array(bands, numbers), pa.array(planes, numbers)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), *columns],
-                ["doc_id", "text_key", "shingles", "repeats", "bands", "planes"],
-            )
+                planes = list((bits << np.arange(WORD, dtype=np.uint64)).sum(3).reshape(len(portion), -1).view(np.int64))
+                rows = batch.slice(done, len(portion))
+                done += len(portion)
+                columns = [pa.array(sets, pa.binary()), pa.array(repeats, pa.binary()), pa.array(bands, numbers), pa.array(planes, numbers)]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), rows.column("text_key"), *columns],
+                    ["doc_id", "text_key", "shingles", "repeats", "bands", "planes"],
+                )
 
     text = text_or_empty()
     # 128 bits tell different texts apart.
