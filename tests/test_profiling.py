@@ -9,7 +9,7 @@ import pytest
 
 from helpers import data_dir
 from policyflow import domain
-from policyflow.operators import rate_table
+from policyflow.operators import dependencies, rate_table
 from policyflow.operators.premiums import pooled, premium_drift
 from policyflow.operators.territories import canonical_names
 from policyflow.plans import pricing, quality
@@ -73,6 +73,15 @@ def test_column_dependencies(spark, folder):
     assert {tuple(r) for r in got} == plain_dependencies(records, domain.VALUE_COLUMNS, 5)
 
 
+def test_few_sets_of_columns_are_counted(spark, monkeypatch):
+    """Independent columns: that all others together don't determine one rules out the rest."""
+    rows = spark.range(3**5).selectExpr(*[f"int(id / {3**i}) % 3 as c{i}" for i in range(5)])
+    tried, count = [], dependencies.rows_that_agree
+    monkeypatch.setattr(dependencies, "rows_that_agree", lambda *a: tried.extend(a[2]) or count(*a))
+    assert dependencies.column_dependencies(rows, rows.columns).isEmpty()
+    assert len(tried) == 5 + 5 * 4 + 5
+
+
 def plain_hidden(cells):
     """The hidden cells, from the number of rows of each."""
     hidden = {cell for cell, rows in cells.items() if rows < rate_table.MIN_ROWS}
