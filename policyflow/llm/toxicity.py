@@ -3,8 +3,11 @@
 A word is embedded as the sum of two hashed vectors, one for the word and one
 for its first letters, so inflected forms share a part. Filters over one, two
 and three words run along the whole text, each keeps its largest response, and
-a logistic layer weighs these. All is numpy: the fit runs on the driver over
-at most SAMPLE_ROWS labelled documents, and executors score every text.
+a logistic layer weighs these.
+
+The model is fitted to all labelled documents. They are dealt over tasks of about
+ROWS_PER_TASK; in each epoch every task trains the common model on its own, and
+the changes are averaged. Only the model and counts of fixed size reach the driver.
 
 The vectors' first place starts from how much more often toxic documents hold
 the word, which training then refines together with the rest.
@@ -31,11 +34,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyflow.llm.labelled import labelled_sample
 from policyflow.llm.tables import bucket_of_id, table, text_or_empty
 from policyflow.llm.word_hashes import Remembered
+from policyflow.session import stage
 
-SAMPLE_ROWS = 4000
+# Labelled documents that one task trains on.
+ROWS_PER_TASK = 4000
 WORD_ROWS = 1 << 18
 STEM_ROWS = 1 << 16
 STEM_LETTERS = 4
@@ -47,6 +51,12 @@ RATE = 0.05
 # Documents at which half of a word's log ratio counts.
 SHRINK = 4
 THRESHOLD = 0.7
+# Documents whose hash modulo 10 is this or higher are held back for the thresholds.
+HELD_BACK = 7
+# Changes are added up as whole multiples of 1 / STEPS and probabilities counted in
+# CUTS steps, so the fit is the same however the rows arrive.
+STEPS = 1 << 30
+CUTS = 10_000
 HELD_OUT_FOLDS = 3
 WORDS = re.compile(r"\w+")
 # Frequent function words that tell the languages apart.
@@ -129,49 +139,62 @@ class ToxicityModel:
         z = logit(p) - logit(self.thresholds[language(words)]) + logit(THRESHOLD)
         return float(1 / (1 + np.exp(-z)))
 
-    def start_from_ratios(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
+    def parameters(self) -> np.ndarray:
+        """All parameters in rows of DIMENSIONS, the vectors of words and stems first."""
+        rest = np.concatenate([*(block.ravel() for block in self.filters), self.weights, [self.bias]])
+        rest = np.pad(rest, (0, -len(rest) % DIMENSIONS)).reshape(-1, DIMENSIONS)
+        return np.concatenate([self.words, self.stems, rest]).astype(np.float32)
+
+    def set_parameters(self, rows: np.ndarray) -> None:
+        self.words, self.stems, rest = np.split(rows.astype(np.float32), [WORD_ROWS, WORD_ROWS + STEM_ROWS])
+        sizes = [block.size for block in self.filters]
+        *filters, self.weights, last = np.split(rest.ravel(), np.cumsum([*sizes, len(self.weights)]))
+        self.filters = [flat.reshape(block.shape) for flat, block in zip(filters, self.filters, strict=True)]
+        self.bias = float(last[0])
+
+    def start_from_ratios(self, seen: np.ndarray, totals: np.ndarray) -> None:
         """Set the first place of each vector to the shrunk log ratio of the word's
-        frequencies in toxic and other documents."""
-        for rows, column in ((self.words, 0), (self.stems, 1)):
-            seen = [np.ones(len(rows)), np.ones(len(rows))]
-            for words, label in zip(texts, labels, strict=True):
-                seen[label][np.unique(words[:, column])] += 1
-            n = seen[0] + seen[1] - 2
-            ratio = np.log(seen[1] / (labels.sum() + 2)) - np.log(seen[0] / ((1 - labels).sum() + 2))
-            rows[:, 0] += ratio * n / (n + SHRINK)
-
-    def train(self, texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epochs: int = EPOCHS) -> None:
+        frequencies in toxic and other documents. ``seen`` has the documents of either
+        label with each word, then with each stem; ``totals`` all documents."""
+        n = seen.sum(0)
+        ratio = np.log((seen[1] + 1) / (totals[1] + 2)) - np.log((seen[0] + 1) / (totals[0] + 2))
+        start = ratio * n / (n + SHRINK)
+        self.words[:, 0] += start[:WORD_ROWS]
+        self.stems[:, 0] += start[WORD_ROWS:]
+
+    def train(self, texts: list[np.ndarray], labels: np.ndarray, epoch: int) -> None:
         """Stochastic gradient steps; a pooled response passes its error to the
-        words at its place only. ``weights`` scale each text's steps."""
-        self.start_from_ratios(texts, labels)
-        draw = np.random.default_rng(5)
-        for epoch in range(epochs):
-            for i in draw.permutation(len(texts)):
-                words, rate = texts[i], RATE / (1 + epoch) * weights[i]
-                best, places, text = self.pool(words)
-                z = float(best @ self.weights) + self.bias
-                error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[i]
-                if abs(error) < 0.02:
-                    continue
-                passed = np.where(best > 0, error * self.weights, 0)
-                self.weights -= rate * error * best / (1 + np.linalg.norm(best))
-                self.bias -= rate * error
-                for f in np.flatnonzero(passed):
-                    block, column = self.filters[f // FILTERS], f % FILTERS
-                    for k in range(len(block)):
-                        at = places[f] + k
-                        if at < len(words):
-                            step = rate * passed[f] * block[k, :, column]
-                            block[k, :, column] -= rate * 0.1 * passed[f] * text[at]
-                            self.words[words[at, 0]] -= step
-                            self.stems[words[at, 1]] -= step
-        self.fitted = True
+        words at its place only."""
+        rate = RATE / (1 + epoch)
+        for i in np.random.default_rng(5 + epoch).permutation(len(texts)):
+            words = texts[i]
+            best, places, text = self.pool(words)
+            z = float(best @ self.weights) + self.bias
+            error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[i]
+            if abs(error) < 0.02:
+                continue
+            passed = np.where(best > 0, error * self.weights, 0)
+            self.weights -= rate * error * best / (1 + np.linalg.norm(best))
+            self.bias -= rate * error
+            for f in np.flatnonzero(passed):
+                block, column = self.filters[f // FILTERS], f % FILTERS
+                for k in range(len(block)):
+                    at = places[f] + k
+                    if at < len(words):
+                        step = rate * passed[f] * block[k, :, column]
+                        block[k, :, column] -= rate * 0.1 * passed[f] * text[at]
+                        self.words[words[at, 0]] -= step
+                        self.stems[words[at, 1]] -= step
 
     def calibrate(self, texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> None:
-        """For each language, the threshold with the fewest errors by weight on these texts,
-        in the middle of its gap; a missed toxic text counts twice; few texts of a language take that of all."""
+        """Choose the thresholds by these texts, each with its weight."""
         p = np.array([self.probability(words) for words in texts])
-        spoken = np.array([language(words) for words in texts])
+        self.choose_thresholds(p, np.array([language(words) for words in texts]), labels, weights, np.ones(len(p)))
+
+    def choose_thresholds(self, p: np.ndarray, spoken: np.ndarray, labels: np.ndarray, weights: np.ndarray, texts: np.ndarray) -> None:
+        """For each language, the threshold with the fewest errors by weight, in the middle
+        of its gap; a missed toxic text counts twice; few texts of a language take that of
+        all. ``texts`` is how many each entry stands for."""
 
         def threshold(of: np.ndarray) -> float:
             order = np.argsort(p[of])
@@ -184,36 +207,112 @@ class ToxicityModel:
         common = threshold(np.ones(len(p), bool))
         for k in range(len(LANGUAGES)):
             of = spoken == k
-            enough = min(labels[of].sum(), (1 - labels[of]).sum()) >= 4
+            enough = min((texts * labels)[of].sum(), (texts * (1 - labels))[of].sum()) >= 4
             self.thresholds[k] = threshold(of) if enough else common
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit on labelled documents outside the held-out fold."""
-    sample = labelled_sample(docs, labels, "toxic", bucket_of_id(HELD_OUT_FOLDS) != 1, sample_rows)
+def read_texts(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(words.as_py(), np.int32).reshape(-1, 3) for words in batch.column("words")]
 
-    kept = ["label", "part", "weight"]
+
+def labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(words, label, part, draw) of every labelled document outside the held-out fold."""
+    marked = labels.where((bucket_of_id(HELD_OUT_FOLDS) != 1) & F.col("toxic").isin(0, 1))
+    marked = marked.select("doc_id", F.col("toxic").cast("int").alias("label"), F.xxhash64("doc_id", F.lit("toxic")).alias("draw"))
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(marked, "doc_id")
+    kept = ["label", "part", "draw"]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [read_words(text.as_py()).tobytes() for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), *(batch.column(c) for c in kept)], ["words", *kept])
+
+    parts = texts.select("text", "label", F.pmod("draw", F.lit(10)).alias("part"), "draw")
+    return stage(parts.mapInArrow(extract, "words binary, label int, part long, draw long"), "labelled-words")
+
+
+def documents_with_words(known: DataFrame) -> np.ndarray:
+    """For either label, the number of documents with each word, then with each stem."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, WORD_ROWS + STEM_ROWS), np.int64)
+        for batch in batches:
+            for words, label in zip(read_texts(batch), batch.column("label").to_pylist(), strict=True):
+                seen[label][np.unique(words[:, 0])] += 1
+                seen[label][np.unique(words[:, 1]) + WORD_ROWS] += 1
+        label, row = np.nonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(row), pa.array(seen[label, row])], ["label", "row", "n"])
+
+    # One row for each label and row of the model at most.
+    found = known.mapInArrow(count, "label long, row long, n long").groupBy("label", "row").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros((2, WORD_ROWS + STEM_ROWS))
+    seen[found["label"].to_numpy(), found["row"].to_numpy()] = found["n"].to_numpy()
+    return seen
+
+
+def train_epoch(model: ToxicityModel, known: DataFrame, tasks: int, epoch: int) -> None:
+    """Every task trains the model on its own documents; the changes of a row are
+    averaged over the tasks that changed it."""
+    shared = known.sparkSession.sparkContext.broadcast(model.parameters())
+    values = [f"v{i}" for i in range(DIMENSIONS)]
+
+    def train(group: pa.Table) -> pa.Table:
+        own = ToxicityModel()
+        own.set_parameters(shared.value.copy())
+        rows = [(text, label) for batch in group.sort_by([("draw", "ascending"), ("words", "ascending")]).to_batches()
+                for text, label in zip(read_texts(batch), batch.column("label").to_pylist(), strict=True)]
+        own.train([text for text, _ in rows], np.array([label for _, label in rows]), epoch)
+        change = np.rint((own.parameters() - shared.value).astype(np.float64) * STEPS).astype(np.int64)
+        row = np.flatnonzero(change.any(1))
+        return pa.table([pa.array(row), *(pa.array(change[row, i]) for i in range(DIMENSIONS))], ["row", *values])
+
+    # More partitions than groups, so that few groups share one.
+    dealt = known.withColumn("task", F.pmod(F.shiftright("draw", 8), F.lit(tasks))).repartition(4 * tasks, "task")
+    changes = dealt.groupBy("task").applyInArrow(train, "row long, " + ", ".join(f"{v} long" for v in values))
+    # One row for each row of the model at most.
+    found = changes.groupBy("row").agg(F.count(F.lit(1)).alias("n"), *[F.sum(v).alias(v) for v in values]).toArrow()
+    rows = shared.value.copy()
+    rows[found["row"].to_numpy()] += np.stack([found[v].to_numpy() / found["n"].to_numpy() / STEPS for v in values], 1)
+    model.set_parameters(rows)
+    shared.unpersist()
+
+
+def set_thresholds(model: ToxicityModel, known: DataFrame) -> None:
+    """Choose each language's threshold by all of these documents."""
+    shared = known.sparkSession.sparkContext.broadcast(model)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = read_texts(batch)
+            p = [round(shared.value.probability(words) * CUTS) for words in texts]
+            spoken = [language(words) for words in texts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.binary()), *(batch.column(c) for c in kept)], ["words", *kept]
+                [pa.array(spoken, pa.int64()), pa.array(p, pa.int64()), batch.column("label")], ["language", "p", "label"]
             )
 
-    rows = sample.mapInArrow(extract, "words binary, label int, part long, weight double").collect()
-    rows.sort(key=lambda r: (r.part, r.label, r.words))  # the same fit however the rows arrive
+    # Counts by language, probability in steps, and label.
+    found = known.mapInArrow(judge, "language long, p long, label int").groupBy("p", "language", "label").count()
+    counts = found.orderBy("p", "language", "label").toArrow()
+    spoken, p, labels, n = (counts[c].to_numpy() for c in ("language", "p", "label", "count"))
+    model.choose_thresholds(p / CUTS, spoken, labels, n, n)
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> ToxicityModel:
+    """Fit on all labelled documents outside the held-out fold."""
+    known = labelled_words(docs, labels)
+    back = F.col("part") >= HELD_BACK
+    counts = {(r.back, r.label): r.n for r in known.groupBy(back.alias("back"), "label").agg(F.count(F.lit(1)).alias("n")).collect()}
     model = ToxicityModel()
-    marks, weights = np.array([r.label for r in rows], int), np.array([r.weight for r in rows], float)
-    if len(set(marks)) < 2:
+    if len({label for _, label in counts}) < 2:
         return model
-    texts = [np.frombuffer(r.words, np.int32).reshape(-1, 3) for r in rows]
-    back = np.array([r.part >= 7 for r in rows])
-    if len(set(marks[back])) < 2 or len(set(marks[~back])) < 2:
-        back[:] = False
-    model.train([t for t, b in zip(texts, back, strict=True) if not b], marks[~back], weights[~back])
-    curve = back if back.any() else ~back
-    model.calibrate([t for t, c in zip(texts, curve, strict=True) if c], marks[curve], weights[curve])
+    # With too few documents all serve both ends.
+    fitted, judged = (known.where(~back), known.where(back)) if len(counts) == 4 else (known, known)
+    totals = np.array([sum(n for (held, k), n in counts.items() if k == label and not (held and len(counts) == 4)) for label in (0, 1)])
+    model.start_from_ratios(documents_with_words(fitted), totals)
+    for epoch in range(EPOCHS):
+        train_epoch(model, fitted, -(-int(totals.sum()) // rows_per_task), epoch)
+    set_thresholds(model, judged)
+    model.fitted = True
     return model
 
 
