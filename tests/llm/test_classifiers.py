@@ -61,7 +61,7 @@ def test_toxicity_threshold_counts_errors_by_weight():
 
 def test_toxicity_learns_from_every_labelled_document(spark):
     """Each made-up word marks a few documents only, and several tasks share the training."""
-    docs = spark.range(900).selectExpr("id as doc_id", "concat('some text ', if(id % 2 = 1, 'bad', 'good'), int(id / 2) % 30) as text")
-    model = toxicity.learn_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as toxic"), 150)
-    scores = {kind: [model.score(toxicity.read_words(f"some text {kind}{i}")) for i in range(30)] for kind in ("bad", "good")}
+    docs = spark.range(900).selectExpr("id as doc_id", "concat('some text ', int(id / 2) % 30, if(id % 2 = 1, 'bad', 'good')) as text")
+    model = toxicity.learn_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as toxic"), 40)
+    scores = {kind: [model.score(toxicity.read_words(f"some text {i}{kind}")) for i in range(30)] for kind in ("bad", "good")}
     assert min(scores["bad"]) > max(scores["good"])
