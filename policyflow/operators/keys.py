@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyflow.operators.ranking import with_rank
+from policyflow.session import stage
 
 LINE_BITS = 32
 # Above this many distinct files (about 120 MB of names and ranks) the
@@ -51,16 +52,20 @@ def with_positions(
     [0, 2^32) fails the query. Returns (rows with position, file-rank table).
     The file-rank table is broadcast only after counting it.
     """
-    ranks = file_ranks(rows, file_col)
+    # Written once, since callers join it again to get names back.
+    ranks = stage(file_ranks(rows, file_col), "file-ranks")
     side = F.broadcast(ranks) if ranks.count() <= MAX_BROADCAST_FILES else ranks
+    positioned = rows.join(side, file_col).withColumn(pos_col, position("_file_rank", line_col)).drop("_file_rank")
+    return positioned, ranks
+
+
+def position(rank_col: str, line_col: str) -> Column:
+    """The position of a line in the file with this rank."""
     line = F.col(line_col).cast("bigint")
     checked = F.when((line >= 0) & (line < F.lit(1 << LINE_BITS)), line).otherwise(
         F.raise_error(F.concat(F.lit("line number out of range: "), line.cast("string")))
     )
-    positioned = rows.join(side, file_col).withColumn(
-        pos_col, F.shiftleft(F.col("_file_rank"), LINE_BITS) + checked
-    ).drop("_file_rank")
-    return positioned, ranks
+    return F.shiftleft(F.col(rank_col), LINE_BITS) + checked
 
 
 def position_parts(pos: Column) -> tuple[Column, Column]:

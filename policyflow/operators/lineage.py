@@ -11,6 +11,7 @@ values each. So all rows are shuffled twice, whatever the number of rounds.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from policyflow import domain
 from policyflow.functions.paths import folder_of
 from policyflow.operators.keys import MAX_BROADCAST_FILES, position_parts, with_positions
-from policyflow.operators.profiles import MAX_BROADCAST_SNAPSHOTS
 from policyflow.operators.ranking import ROWS_PER_TASK, with_place
 from policyflow.session import stage
 
@@ -28,28 +28,38 @@ OVERLOOKED = [[c] for c in domain.VALUE_COLUMNS] + [["charges", c] for c in doma
 
 def with_days(rows: DataFrame) -> DataFrame:
     """Add ``day``: the number of the row's snapshot, from 0 in order of name."""
-    rows = rows.withColumn("_snapshot", folder_of("source_file"))
-    # One row per snapshot.
-    names = rows.select("_snapshot").distinct()
-    days = names.withColumn("day", F.row_number().over(Window.orderBy("_snapshot")) - 1)
-    few = F.broadcast(days) if names.count() <= MAX_BROADCAST_SNAPSHOTS else days
-    return rows.join(few, "_snapshot").drop("_snapshot")
+    # One row per file, so folder names are cut out and put in order there.
+    files = rows.select("source_file").distinct().withColumn("_snapshot", folder_of("source_file"))
+    order = Window.orderBy("_snapshot")
+    days = stage(files.select("source_file", (F.dense_rank().over(order) - 1).alias("day")), "days")
+    return rows.join(F.broadcast(days) if days.count() <= MAX_BROADCAST_FILES else days, "source_file")
 
 
-def unchanged_runs(rows: DataFrame, most: int = ROWS_PER_TASK) -> DataFrame:
+def with_file_days(positioned: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Add ``day`` to rows that have a position, from the table of their files."""
+    days = with_days(ranks).select("_file_rank", "day")
+    few = F.broadcast(days) if days.count() <= MAX_BROADCAST_FILES else days
+    return positioned.withColumn("_file_rank", position_parts(F.col("_pos"))[0]).join(few, "_file_rank").drop("_file_rank")
+
+
+def unchanged_runs(rows: DataFrame, most: int = ROWS_PER_TASK, total: int | None = None) -> DataFrame:
     """Pair equal rows of successive days. Adds ``previous``, the position of the
     partner the day before; ``run``, that of the first row of the unbroken run;
     and ``goes_on``, whether there is a partner the day after."""
-    copies = with_place(rows, ["day", *domain.VALUE_COLUMNS], ["_pos"], "copy", most)
+    # One number tells most records apart, so rows sort by it faster than by their values.
+    record = ["_record", *domain.VALUE_COLUMNS]
+    rows = rows.withColumn("_record", F.xxhash64(*domain.VALUE_COLUMNS))
+    copies = with_place(rows, [*record, "day"], ["_pos"], "copy", most, total)
     # One row per day at most.
-    same = Window.partitionBy(*domain.VALUE_COLUMNS, "copy").orderBy("day")
+    same = Window.partitionBy(*record, "copy").orderBy("day")
     before = F.lag(F.struct("day", "_pos")).over(same)
     found = copies.withColumn("_before", before).withColumn(
         "goes_on", F.coalesce(F.lead("day").over(same) == F.col("day") + 1, F.lit(False))
     )
     found = found.withColumn("previous", F.when(F.col("_before.day") == F.col("day") - 1, F.col("_before._pos")))
     start = F.when(F.col("previous").isNull(), F.col("_pos"))
-    return found.withColumn("run", F.last(start, ignorenulls=True).over(same)).drop("_before", "copy")
+    so_far = same.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return found.withColumn("run", F.last(start, ignorenulls=True).over(so_far)).drop("_before", "_record", "copy")
 
 
 def changed_pairs(runs: DataFrame, rounds: Sequence[Sequence[str]] = OVERLOOKED, most: int = ROWS_PER_TASK) -> DataFrame:
@@ -61,21 +71,19 @@ def changed_pairs(runs: DataFrame, rounds: Sequence[Sequence[str]] = OVERLOOKED,
     ended = runs.where(~F.col("goes_on") & (F.col("day") < last_day))
     left = stage(begun.unionByName(ended.select((F.col("day") + 1).alias("day"), F.lit(False).alias("is_new"), *columns)), "unpaired")
     total = left.count()
-    left = left.withColumn("partner", F.lit(None).cast("struct<_pos: bigint, run: bigint>")).withColumn("open", F.lit(True))
+    pairs = []
     for overlooked in rounds:
-        key = ["day", "open", *[c for c in domain.VALUE_COLUMNS if c not in overlooked]]
+        key = ["day", *[c for c in domain.VALUE_COLUMNS if c not in overlooked]]
         placed = with_place(left, [*key, "is_new"], ["charges", "_pos"], "place", most, total)
-        # Of open rows two at most: an earlier one and a new one.
+        # Two rows at most: an earlier one and a new one.
         both = Window.partitionBy(*key, "place")
-        paired = F.col("open") & (F.min("is_new").over(both) != F.max("is_new").over(both))
         earlier = F.min(F.when(~F.col("is_new"), F.struct("_pos", "run"))).over(both)
-        left = placed.withColumn("paired", paired).withColumn("earlier", earlier).select(
-            "day", "is_new", *columns, F.when(F.col("paired"), F.col("earlier")).otherwise(F.col("partner")).alias("partner"),
-            (F.col("open") & ~F.col("paired")).alias("open"),
-        )
-        # Many rows are written after each round, few pass all rounds in one job.
-        left = stage(left, "paired") if total > most else left
-    return left.where("is_new and not open").select("run", F.col("partner._pos").alias("previous"), F.col("partner.run").alias("earlier_run"))
+        paired = F.min("is_new").over(both) != F.max("is_new").over(both)
+        # Only rows without a partner go on to the next round.
+        done = stage(placed.select("day", "is_new", *columns, earlier.alias("earlier"), paired.alias("paired")), "paired")
+        pairs.append(done.where("is_new and paired").select("run", F.col("earlier._pos").alias("previous"), F.col("earlier.run").alias("earlier_run")))
+        left = done.where("not paired").select("day", "is_new", *columns)
+    return reduce(DataFrame.unionByName, pairs)
 
 
 def first_runs(pairs: DataFrame, days: int) -> DataFrame:
@@ -109,8 +117,9 @@ def policy_lineage(rows: DataFrame, most: int = ROWS_PER_TASK) -> DataFrame:
 
     Groups of equal rows that exceed ``most`` are numbered by several tasks.
     """
-    positioned, ranks = with_positions(with_days(rows.select(*domain.ROW_KEY, *domain.VALUE_COLUMNS)))
-    runs = stage(unchanged_runs(positioned.drop(*domain.ROW_KEY), most), "runs")
+    positioned, ranks = with_positions(rows.select(*domain.ROW_KEY, *domain.VALUE_COLUMNS))
+    dated = with_file_days(positioned.drop(*domain.ROW_KEY), ranks)
+    runs = stage(unchanged_runs(dated, most, rows.count()), "runs")
     days = (runs.agg(F.max("day")).first()[0] or 0) + 1
     links = first_runs(changed_pairs(runs, most=most), days).withColumnRenamed("previous", "_changed")
     begins: Column = F.col("_pos") == F.col("run")

@@ -21,6 +21,8 @@ from policyflow.session import stage
 PLACE_BITS = 33
 # Groups of more rows than this are numbered by several tasks.
 ROWS_PER_TASK = 5_000_000
+# Buckets that groups are dealt to, to find large ones without counting each group.
+BUCKETS = 1 << 12
 
 
 def with_rank(df: DataFrame, order: Sequence[str], rank_col: str, total_col: str | None = None) -> DataFrame:
@@ -72,10 +74,16 @@ def with_place(
 
     if (rows.count() if total is None else total) <= most:
         return numbered(rows)
-    hot = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select(*group)
+    # A large group makes its bucket large, so groups are counted in such buckets only.
+    bucket = F.pmod(F.xxhash64(*group), F.lit(BUCKETS))
+    sizes = rows.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    crowded = [r["_bucket"] for r in sizes.where(F.col("_n") > most).collect()]
+    if not crowded:
+        return numbered(rows)
+    counts = rows.where(bucket.isin(crowded)).groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    hot = stage(counts.where(F.col("_n") > most).select(*group), "large-groups")
     if hot.isEmpty():
         return numbered(rows)
-    hot = stage(hot, "large-groups")
 
     def same_group(a: str, b: str):
         return F.expr(" AND ".join(f"{a}.{column} <=> {b}.{column}" for column in group))

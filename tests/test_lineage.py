@@ -7,6 +7,7 @@ import pytest
 
 from helpers import data_dir
 from policyflow import domain
+from policyflow.operators.keys import with_positions
 from policyflow.operators.lineage import policy_lineage
 from policyflow.operators.ranking import with_place
 from policyflow.plans import lineage
@@ -113,3 +114,13 @@ def test_places_in_groups(spark):
             places[comparable(r["key"])].append(r["place"])
         assert all(found == list(range(len(found))) for found in places.values())
         assert sorted(map(len, places.values())) == [5, 14, 26]
+
+
+def test_file_numbers_are_kept(spark, scratch):
+    path = f"{scratch}/rows"
+    spark.createDataFrame([("d/2/a", 1), ("d/1/b", 2), ("d/1/b", 3)], "source_file string, line_no long").write.parquet(path)
+    positioned, ranks = with_positions(spark.read.parquet(path))
+    # Names come back from the small table of files, without reading all rows again.
+    assert not any(path in file for file in ranks.inputFiles())
+    assert {(r.source_file, r._file_rank) for r in ranks.collect()} == {("d/1/b", 1), ("d/2/a", 2)}
+    assert [r._pos & 0xFFFFFFFF for r in positioned.orderBy("_pos").collect()] == [2, 3, 1]
