@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from policyflow import domain
 from policyflow.functions.paths import folder_of
-from policyflow.operators.lineage import with_days
+from policyflow.operators.keys import MAX_BROADCAST_FILES, position, with_positions
+from policyflow.operators.lineage import with_file_days
 from policyflow.session import stage
 
 DEVELOPMENT = "cohort string, step long, policy_count long, total_claims double, projected boolean"
@@ -22,12 +23,18 @@ def claim_growth(lineage: DataFrame, claims: DataFrame) -> DataFrame:
     An unknown amount leaves the last known one as it is, so only changes are
     added up, and policies that left stay in.
     """
-    known = claims.where("claim_amount is not null and not isnan(claim_amount)").select(*domain.ROW_KEY, "claim_amount")
-    policy = Window.partitionBy("policy_file", "policy_line")
+    positioned, ranks = with_positions(lineage.select(*domain.ROW_KEY, "policy_file", "policy_line"))
+    few = F.broadcast(ranks) if ranks.count() <= MAX_BROADCAST_FILES else ranks
+    # Rows and policies go by numbers, which are faster to send and sort than file names.
+    known = claims.where("claim_amount is not null and not isnan(claim_amount)").join(few, "source_file")
+    known = known.select(position("_file_rank", "line_no").alias("_pos"), "claim_amount")
+    first = few.select(F.col("source_file").alias("policy_file"), F.col("_file_rank").alias("_policy_rank"))
+    rows = with_file_days(positioned, ranks).join(first, "policy_file").select("_pos", "day", position("_policy_rank", "policy_line").alias("policy"))
     # A policy has one row per snapshot at most.
-    earlier = policy.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    policy = Window.partitionBy("policy").orderBy("day")
+    earlier = policy.rowsBetween(Window.unboundedPreceding, -1)
     grown = F.col("claim_amount") - F.coalesce(F.last("claim_amount", ignorenulls=True).over(earlier), F.lit(0.0))
-    rows = with_days(lineage).join(known, domain.ROW_KEY, "left").select("day", F.min("day").over(policy).alias("began"), grown.alias("grown"))
+    rows = rows.join(known, "_pos", "left").select("day", F.first("day").over(policy).alias("began"), grown.alias("grown"))
     return rows.groupBy("began", (F.col("day") - F.col("began")).alias("step")).agg(
         F.count_if(F.col("day") == F.col("began")).alias("policies"), F.coalesce(F.sum("grown"), F.lit(0.0)).alias("growth")
     )

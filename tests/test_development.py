@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from helpers import data_dir
-from policyflow.operators.development import claims_development
+from policyflow.operators.development import claim_growth, claims_development
 from policyflow.plans import lineage
 from policyflow.sources.tables import claim_amounts
 
@@ -50,3 +50,14 @@ def test_matches_policy_by_policy(spark):
     assert all(got[key].total_claims == pytest.approx(total, abs=1e-6) for key, total in expected.items())
     assert len(got) == len({cohort for cohort, _ in expected}) * len(names)
     assert sum(r.policy_count for r in got.values() if r.step == 0) == len(policies)
+
+
+def test_policies_go_by_number(spark):
+    # Invented policies.
+    rows = [(f"s/{day}/f", line, "s/1/f", line) for day in (1, 2) for line in range(3)]
+    followed = spark.createDataFrame(rows, "source_file string, line_no long, policy_file string, policy_line long")
+    claims = spark.createDataFrame([("s/1/f", 1, 5.0), ("s/2/f", 1, 8.0), ("other/f", 1, 9.0)], "source_file string, line_no long, claim_amount double")
+    growth = claim_growth(followed, claims)
+    plan = growth._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(policy_file" not in plan
+    assert {(r.began, r.step, r.policies, r.growth) for r in growth.collect()} == {(0, 0, 3, 5.0), (0, 1, 0, 3.0)}
