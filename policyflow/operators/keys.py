@@ -166,9 +166,10 @@ def lookup(
         )
     )
     cond = key_condition("x", "y", keys, null_safe) & (F.col("x._salt") == F.col("y._salt"))
+    # Each task keeps its part of the dimension in memory, so the rows need no sorting.
     return (
         salted_rows.alias("x")
-        .join(salted_dim.alias("y"), cond, "left")
+        .join(salted_dim.hint("shuffle_hash").alias("y"), cond, "left")
         .select("x.*", *[F.col(f"y.{v}") for v in values])
         .drop("_salt")
     )

@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 from policyflow import domain
 from policyflow.functions.paths import file_name_of, folder_of
 from policyflow.operators import dimensions, keys, validate
+from policyflow.operators.enrich import enrich_policies, normalize_text, with_age_group, with_bmi_category, with_lineage
 from policyflow.operators.profiles import MAX_BROADCAST_SNAPSHOTS, record_copies
 from policyflow.plans import sql_parts as sql
 from policyflow.plans.daily import DailyRun, processed_rows
-from policyflow.session import new_run_dir, stage
+from policyflow.session import new_run_dir, stage, write_folders
 from policyflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -110,27 +111,32 @@ def load_snapshots(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     spark, root = warehouse.spark, warehouse.root
     rows = rows.withColumn("snapshot", folder_of("source_file"))
     # Rows the warehouse can't hold count as dropped.
-    counts = validate.validation_counts_by(rows.where("sex is not null and children is not null"), "snapshot")
-    for day in counts.join(rows.groupBy("snapshot").agg(F.count(F.lit(1)).alias("all_rows")), "snapshot").collect():
-        log.info("%s: %d read, %d valid, %d dropped", day["snapshot"], day["all_rows"], day["rows_valid"], day["all_rows"] - day["rows_valid"])
-    loadable = validate.validate_policies(rows, domain.LOADABLE_COLUMNS)
-    processed = processed_rows(loadable, domain.DEFAULT_RUN_TIME)
+    for day in validate.validation_counts_by(rows, "snapshot", critical=domain.LOADABLE_COLUMNS).collect():
+        log.info("%s: %d read, %d valid, %d dropped", day["snapshot"], day["rows_read"], day["rows_valid"], day["rows_dropped"])
+    loadable = normalize_text(validate.validate_policies(rows, domain.LOADABLE_COLUMNS))
+
+    # Both dimensions come from the first rows of each profile in each region.
+    positioned, _ = keys.with_positions(loadable)
+    profiles = positioned.groupBy(*domain.PROFILE_KEYS, "region").agg(F.min("_pos").alias("_pos"), F.count(F.lit(1)).alias("row_count"))
+    seen = stage(with_lineage(with_age_group(with_bmi_category(profiles)), domain.DEFAULT_RUN_TIME), "profiles")
 
     warehouse.create_missing()
-    customers = dimensions.merge_customer_dimension(warehouse.read("dim_customers"), processed)
+    customers = dimensions.merge_customer_dimension(warehouse.read("dim_customers"), seen)
     known = warehouse.read("dim_regions")
-    firsts = dimensions.first_seen(processed, ["region"], with_names=False)
+    firsts = dimensions.first_seen(seen, ["region"], with_names=False)
     new = firsts.join(known, firsts.region == known.region_name, "left_anti")
     start = known.agg(F.coalesce(F.max("region_id"), F.lit(0))).first()[0] + 1
     added = keys.with_gapless_ids(new, "first_file_rank", "first_line_no", "region_id", start=start)
     regions = known.unionByName(added.select("region_id", F.col("region").alias("region_name")))
     warehouse.overwrite_all({"dim_customers": customers, "dim_regions": regions})
 
-    facts = dimensions.attach_region_id(processed, warehouse.read("dim_regions"))
-    facts = dimensions.attach_customer_id(facts, warehouse.read("dim_customers"))
-    facts = facts.withColumn("snapshot", folder_of("source_file")).select(*FACT_COLUMNS)
+    # Measures are added last, so that the lookups send no more than they need.
+    facts = dimensions.attach_region_id(loadable, warehouse.read("dim_regions"))
+    weights = seen.groupBy(*domain.PROFILE_KEYS).agg(F.sum("row_count").alias("row_count"))
+    facts = dimensions.attach_customer_id(facts, warehouse.read("dim_customers"), weights)
+    facts = enrich_policies(facts, domain.DEFAULT_RUN_TIME).withColumn("snapshot", folder_of("source_file")).select(*FACT_COLUMNS)
     stored = f"{root}/facts_by_snapshot"
-    facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(stored)
+    write_folders(facts, "snapshot", stored, "overwrite")
     return spark.read.schema(facts.schema).parquet(stored).select(*FACT_COLUMNS)
 
 

@@ -360,3 +360,17 @@ def test_hot_key_spreads_over_join_partitions(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_lookup_in_a_large_dimension_sorts_no_rows(spark):
+    rows = spark.range(50).selectExpr("concat('f', id % 3) AS source_file", "id AS line_no", "id % 7 AS k")
+    dim = spark.range(5).selectExpr("id AS k", "id * 10 AS v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = keys.lookup(rows, dim, [("k", "k")], ["v"], max_broadcast_rows=0)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {(r.k, r.v) for r in found.collect()} == {(k, k * 10 if k < 5 else None) for k in range(7)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
