@@ -12,18 +12,21 @@ them.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from policyflow.operators.keys import MAX_BROADCAST_FILES
-from policyflow.session import stage
+from policyflow.session import stage, write_folders
 from policyflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 WANTED_BYTES = 128 << 20
+# Files that are joined at the same time, at most.
+JOBS = 32
 LISTED = "path string, size_bytes long, snapshot string"
 
 
@@ -64,10 +67,8 @@ class FactFiles:
         paths = [row.path for row in (self.files() if files is None else files).select("path").collect()]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def _write(self, facts: DataFrame, target: Column) -> DataFrame:
-        """Write a file for each value of ``target`` and list them."""
-        folder = f"{self.warehouse.root}/{self.warehouse.new_load()}"
-        facts.select(*self.schema.fieldNames(), target.alias("target")).repartition("target").write.partitionBy("target").parquet(folder)
+    def _listed(self, folder: str) -> DataFrame:
+        """The files written to ``folder``."""
         written = self.spark.read.parquet(folder)
         return written.groupBy(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size_bytes")).agg(
             F.min("snapshot").alias("snapshot")
@@ -80,7 +81,10 @@ class FactFiles:
 
     def add(self, facts: DataFrame) -> None:
         """Append facts as daily loads do: a file for each landed file."""
-        self._publish(self.files().unionByName(self._write(facts, F.xxhash64("source_file"))))
+        folder = f"{self.warehouse.root}/{self.warehouse.new_load()}"
+        named = facts.select(*self.schema.fieldNames(), F.xxhash64("source_file").alias("target"))
+        write_folders(named.repartition("target"), "target", folder)
+        self._publish(self.files().unionByName(self._listed(folder)))
 
     def add_once(self, facts: DataFrame) -> None:
         """Append the facts of landed files that the table lacks, so that a repeated
@@ -90,6 +94,24 @@ class FactFiles:
         if not new.isEmpty():
             self.add(new)
 
+    def _join(self, plan: DataFrame) -> DataFrame:
+        """Write one file for each target of ``plan`` and list them.
+
+        A task copies the files of a target one after the other, so facts are neither
+        sent to other tasks nor sorted.
+        """
+        folder = f"{self.warehouse.root}/{self.warehouse.new_load()}"
+
+        def copy(row: Row) -> None:
+            facts = self.spark.read.schema(self.schema).parquet(*row.paths)
+            facts.coalesce(1).write.option("compression", "zstd").parquet(f"{folder}/target={row.target}")
+
+        # Spark's reader takes the names of files from the driver.
+        targets = plan.groupBy("target").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+        with ThreadPoolExecutor(JOBS) as jobs:
+            list(jobs.map(copy, targets))
+        return self._listed(folder)
+
     def compact(self, wanted_bytes: int = WANTED_BYTES) -> int:
         """Rewrite small files until no snapshot has more than one; returns how many
         files were replaced. Facts compress better together, so the new files can
@@ -101,8 +123,7 @@ class FactFiles:
             if not count:
                 break
             targets = F.broadcast(plan) if count <= MAX_BROADCAST_FILES else plan
-            facts = self.read(plan).select("*", F.col("_metadata.file_path").alias("path")).join(targets, "path")
-            files = stage(files.join(targets, "path", "left_anti").unionByName(self._write(facts, F.col("target"))), "files")
+            files = stage(files.join(targets, "path", "left_anti").unionByName(self._join(plan)), "files")
             replaced += count
         if replaced:
             self._publish(files)

@@ -65,3 +65,17 @@ def test_nothing_changes_when_it_breaks_off(spark, table, monkeypatch):
     assert table.read().count() == 40
     assert table.compact() == 4
     assert table.read().count() == 40
+
+
+def test_compaction_copies_files_whole(spark, table, monkeypatch):
+    table.add(facts(spark, 2, 5, 40))
+    content = sorted(map(tuple, table.read().collect()))
+
+    def sent(*columns):
+        raise AssertionError("facts were sent to other tasks")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(table.read()), "repartition", sent)
+        assert table.compact() == 10
+    assert len(listed(table)) == 2
+    assert sorted(map(tuple, table.read().collect())) == content
