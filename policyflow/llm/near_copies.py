@@ -191,7 +191,9 @@ def similar(pairs: DataFrame, sets: DataFrame, at_least: float = SIMILARITY) ->
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     pairs = stage(pairs, "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # A text may be in many pairs, but its id is kept only once.
+    firsts, seconds = (pairs.select(F.col(k).alias("doc_id")).distinct() for k in ("a", "b"))
+    needed = stage(firsts.unionByName(seconds).distinct(), "compared-texts")
     count = needed.count()
     if not count:
         return pairs

@@ -125,3 +125,21 @@ def test_one_of_each_with_repeated_and_null_ids(spark):
     rows = [(7, "a b c d e f", 1), (7, "a b c d e f", 2), (None, "a b c d e f", 3), (None, "u v w", 4), (None, "u v w", 5), (7, "x y z", 6)]
     kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string, n int")).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == [("a b c d e f", 7), ("u v w", None), ("x y z", 7)]
+
+
+def test_a_text_in_many_pairs_is_listed_once(spark, monkeypatch):
+    draw = random.Random(8)
+    base = text_of(draw, 60)
+    docs = spark.createDataFrame([(i, base if i < 6 else text_of(draw, 60)) for i in range(12)], "doc_id long, text string")
+    pairs = spark.createDataFrame([(a, b) for b in range(12) for a in range(b)], "a long, b long")
+    kept, stage = {}, near_copies.stage
+
+    def counted(table, purpose):
+        staged = stage(table, purpose)
+        kept[purpose] = staged.count()
+        return staged
+
+    monkeypatch.setattr(near_copies, "stage", counted)
+    found = near_copies.similar(pairs, near_copies.sketches(docs)).collect()
+    assert {(r.a, r.b) for r in found} == {(a, b) for b in range(6) for a in range(b)}
+    assert kept == {"pairs": 66, "compared-texts": 12}
